@@ -113,8 +113,9 @@ def unwrap_envelope(body: str | Column) -> Column:
     # Duplicate member names make the variant parser give up; the text form
     # then carries the member as written, which is JSON unless it was a string.
     raw = as_text["data"]
+    raw_parsed = F.from_json(raw, f"_probe string, {_CORRUPT} string", STRICT_JSON)
     raw_json = F.when(
-        F.try_parse_json(raw).isNotNull(), raw
+        is_json(raw, raw_parsed), raw
     ).otherwise(F.regexp_extract(F.to_json(F.array(raw)), r"^\[(.*)\]$", 1))
     payload = F.when(
         envelope_ok,
