@@ -70,8 +70,13 @@ def running_aggregates(
     named = [_name(c, i) for i, c in enumerate(chunk)]
     chunk_names = [n for n, _ in named]
     df = df.withColumns({n: c for n, c in named if c is not None})
+    source = df
     if distinct:
         df = distinct_in_order(df, by, chunk_names, order)
+    # Copies cannot change a maximum or minimum, so chunk totals of those are
+    # taken straight from the input, aggregated before their (tiny) shuffle.
+    idempotent = all(kind in ("max", "min") for kind, _ in aggs.values())
+    totals_input = source if idempotent else df
 
     inner_w = (
         Window.partitionBy(*by, *chunk_names)
@@ -83,7 +88,7 @@ def running_aggregates(
         {f"_in_{out}": _COMBINE[kind][0](value_cols[out]).over(inner_w) for out, (kind, _) in aggs.items()}
     )
 
-    totals = df.groupBy(*by, *chunk_names).agg(
+    totals = totals_input.groupBy(*by, *chunk_names).agg(
         *[_COMBINE[kind][0](value_cols[out]).alias(f"_tot_{out}") for out, (kind, _) in aggs.items()]
     )
     before_w = (
