@@ -205,3 +205,57 @@ def raw_to_mean_aqi(
     return windows.window_means(kept, size).select(
         "city", "window_start", "window_end", "n", "total", "mean_aqi"
     )
+
+
+def run_aqi_per_city(
+    spark: SparkSession,
+    raw_location: str,
+    readings_target: str,
+    quarantine_target: str,
+    on_error: str = FAIL,
+    fmt: str = topics.PARQUET,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Parse a landed raw topic into the readings topic.
+
+    Readings are written as readings-topic records (UTF-8 city key, 8-byte
+    double value, record time kept).  In ``quarantine`` mode rejected records
+    are written to ``quarantine_target`` with their reason; in ``fail`` mode
+    (the default) the job stops at the first invalid record and writes
+    nothing it has not finished.
+    """
+    raw = raw_text(records.distinct_records(topics.read_topic(spark, raw_location)))
+    if on_error == QUARANTINE:
+        raw = classify(raw).cache()
+    try:
+        readings, rejects = parse_raw(raw.select("topic", "partition", "offset", "ts", "payload"), on_error)
+        topics.write_topic(readings_topic(readings), readings_target, fmt, options=options)
+        if on_error == QUARANTINE:
+            rejects.write.mode("overwrite").parquet(quarantine_target)
+    finally:
+        raw.unpersist()
+
+
+def run_raw_to_mean_aqi(
+    spark: SparkSession,
+    raw_location: str,
+    means_target: str,
+    quarantine_target: str,
+    size: str | int = times.DEFAULT_WINDOW,
+    grace: str | int | None = None,
+) -> None:
+    """Parse, validate, drop late records and average in one job; write the mean topic.
+
+    Rejected records go to ``quarantine_target`` with their reason.
+    """
+    from smogflow.plans import means as mean_jobs
+
+    raw = raw_text(topics.read_topic(spark, raw_location))
+    classified = classify(raw).cache()
+    try:
+        readings, rejects = parse_raw(classified.select(*raw.columns), QUARANTINE)
+        rejects.dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(quarantine_target)
+        kept = late.drop_late(readings, size, grace, distinct=True)
+        topics.write_topic(mean_jobs.means_topic(windows.window_means(kept, size)), means_target)
+    finally:
+        classified.unpersist()

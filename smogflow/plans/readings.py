@@ -298,3 +298,22 @@ def readings_by_feed(spark: SparkSession, base: str) -> DataFrame:
         )
     )
     return matched.unionByName(unmatched)
+
+
+def run_mean_aqi(
+    spark: SparkSession,
+    readings_location: str,
+    means_target: str,
+    size: str | int = times.DEFAULT_WINDOW,
+    grace: str | int | None = None,
+) -> None:
+    """Windowed means of a landed readings topic, written as the mean topic.
+
+    Keys are the UTF-8 city followed by the 8-byte window start; values the
+    mean as an 8-byte double.
+    """
+    from smogflow.plans import means as mean_jobs
+    from smogflow.sources import topics
+
+    out = mean_aqi_of(topics.read_topic(spark, readings_location), size, grace)
+    topics.write_topic(mean_jobs.means_topic(out), means_target)

@@ -126,3 +126,44 @@ def test_compaction_keeps_one_per_partition_and_key(spark, base):
     c = means.compact_window_means(spark, base)
     assert c.groupBy("partition", "key").count().where("count > 1").count() == 0
     assert c.where(F.col("value").isNull()).count() == 0
+
+
+def test_incremental_totals_equal_window_totals(spark, base):
+    import tempfile
+
+    from smogflow.plans import incremental
+    from tests.helpers import rows_of_spark, same_rows
+
+    state = tempfile.mkdtemp(prefix="smogflow-inc-")
+    recs = __import__("smogflow.sources.tables", fromlist=["x"]).city_readings(spark, base)
+    cuts = recs.select(F.percentile_approx("offset", [0.3, 0.6])).first()[0]
+    incremental.run_incremental_totals(spark, recs.where(F.col("offset") <= cuts[0]), state)
+    incremental.run_incremental_totals(spark, recs.where(F.col("offset") <= cuts[1]), state)
+    incremental.run_incremental_totals(spark, recs, state)
+    incremental.run_incremental_totals(spark, recs, state)  # repeated: adds nothing
+    ok, why = same_rows(rows_of_spark(incremental.read_totals(spark, state)),
+                        rows_of_spark(readings.window_totals(spark, base)))
+    assert ok, why
+
+
+def test_writers_round_trip(spark, base):
+    import tempfile
+
+    from smogflow.plans import incremental
+    from smogflow.sources import tables, topics
+
+    out = tempfile.mkdtemp(prefix="smogflow-w-")
+    payloads.run_aqi_per_city(spark, tables.table_path(base, "raw_records"), out + "/r", out + "/q", on_error="quarantine")
+    r = topics.read_topic(spark, out + "/r")
+    assert r.count() == payloads.aqi_per_city(spark, base).count()
+    assert spark.read.parquet(out + "/q").count() == payloads.aqi_per_city_rejects(spark, base).count()
+    readings.run_mean_aqi(spark, tables.table_path(base, "city_readings"), out + "/m")
+    m = topics.read_topic(spark, out + "/m")
+    assert m.count() == readings.mean_aqi(spark, base).count()
+    payloads.run_raw_to_mean_aqi(spark, tables.table_path(base, "raw_records"), out + "/rm", out + "/rq")
+    assert topics.read_topic(spark, out + "/rm").count() == payloads.raw_to_mean_aqi(spark, base).count()
+    landed = incremental.land_readings_by_day(spark, base)
+    assert landed.count() == readings.decode_readings(spark, base).where("reject_reason is null").count()
+    feeds.run_ingest(spark, tables.table_path(base, "feed_responses"), out + "/raw", out + "/fq")
+    feeds.run_ingest(spark, tables.table_path(base, "feed_responses"), out + "/raw", out + "/fq")
+    assert topics.read_topic(spark, out + "/raw").count() == feeds.write_raw_records(spark, base).count()
