@@ -72,14 +72,21 @@ def is_json(text: str | Column, parsed: Column) -> Column:
 def parse_payload(text: str | Column) -> Column:
     """Parse payload text into ``struct<city, aqi, reject_reason>``.
 
-    ``city`` and ``aqi`` are null when the record is rejected.
+    ``city`` and ``aqi`` are null when the record is rejected.  To parse
+    each record once, select ``payload_json`` into its own column first and
+    pass it to ``classify_payload``.
     """
     t = _col(text)
-    parsed = F.from_json(t, PAYLOAD_SCHEMA, STRICT_JSON)
-    return _classify_payload(t, parsed)
+    return classify_payload(t, payload_json(t))
 
 
-def _classify_payload(text: Column, parsed: Column) -> Column:
+def payload_json(text: str | Column) -> Column:
+    """The strict ``from_json`` parse of payload text (``city.name``, ``aqi`` and the corrupt flag)."""
+    return F.from_json(_col(text), PAYLOAD_SCHEMA, STRICT_JSON)
+
+
+def classify_payload(text: Column, parsed: Column) -> Column:
+    """``struct<city, aqi, reject_reason>`` from payload text and its ``payload_json``."""
     name = parsed["city"]["name"]
     aqi = parsed["aqi"].try_cast("double")
     reason = (
@@ -95,18 +102,30 @@ def _classify_payload(text: Column, parsed: Column) -> Column:
     )
 
 
-def unwrap_envelope(body: str | Column) -> Column:
+def envelope_json(body: str | Column) -> tuple[Column, Column]:
+    """The two strict parses of a response body: ``data`` as a variant and as text."""
+    b = _col(body)
+    return (
+        F.from_json(b, ENVELOPE_VARIANT_SCHEMA, STRICT_JSON),
+        F.from_json(b, ENVELOPE_TEXT_SCHEMA, STRICT_JSON),
+    )
+
+
+def unwrap_envelope(
+    body: str | Column, as_variant: Column | None = None, as_text: Column | None = None
+) -> Column:
     """Unwrap a feed response body into ``struct<payload, is_object, envelope_ok>``.
 
     ``payload`` is the member ``data`` written as compact JSON text, whatever
     its type: an object, a string with its quotes, or ``null`` for a JSON
     null.  ``envelope_ok`` is false when the body is not a JSON object with a
     member ``data``.  ``is_object`` tells whether ``data`` is a JSON object.
-    No status member is checked.
+    No status member is checked.  Pass the columns of ``envelope_json`` to
+    parse each body once.
     """
     b = _col(body)
-    as_variant = F.from_json(b, ENVELOPE_VARIANT_SCHEMA, STRICT_JSON)
-    as_text = F.from_json(b, ENVELOPE_TEXT_SCHEMA, STRICT_JSON)
+    if as_variant is None or as_text is None:
+        as_variant, as_text = envelope_json(b)
     is_object_body = b.isNotNull() & as_text.isNotNull() & as_text[_CORRUPT].isNull()
     has_data = F.array_contains(F.json_object_keys(b), F.lit("data"))
     envelope_ok = F.coalesce(is_object_body & has_data, F.lit(False))
@@ -117,9 +136,10 @@ def unwrap_envelope(body: str | Column) -> Column:
     raw_json = F.when(
         is_json(raw, raw_parsed), raw
     ).otherwise(F.regexp_extract(F.to_json(F.array(raw)), r"^\[(.*)\]$", 1))
+    variant_json = F.to_json(as_variant["data"])
     payload = F.when(
         envelope_ok,
-        F.coalesce(F.to_json(as_variant["data"]), raw_json, F.lit("null")),
+        F.when(variant_json.isNotNull(), variant_json).otherwise(F.coalesce(raw_json, F.lit("null"))),
     )
     is_object = F.coalesce(payload.startswith("{"), F.lit(False))
     return F.struct(

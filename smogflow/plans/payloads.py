@@ -35,11 +35,23 @@ def read_raw_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify(raw: DataFrame) -> DataFrame:
-    """Add the parsed ``city``, ``aqi`` and ``reject_reason`` to raw text records."""
-    parsed = raw.withColumn("_p", payload.parse_payload("payload"))
-    return parsed.select(
-        *[c for c in raw.columns], "_p.city", "_p.aqi", "_p.reject_reason"
+    """Add the parsed ``city``, ``aqi`` and ``reject_reason`` to raw text records.
+
+    The JSON parse is its own column, so every later field reads that one
+    parse instead of parsing the text again.
+    """
+    parsed = raw.withColumn("_json", payload.payload_json("payload"))
+    classified = parsed.select(
+        *raw.columns, payload.classify_payload(F.col("payload"), F.col("_json")).alias("_p")
     )
+    return classified.select(*raw.columns, "_p.city", "_p.aqi", "_p.reject_reason")
+
+
+def _split(df: DataFrame, keep, columns: list[str]) -> DataFrame:
+    """Rows where ``keep`` holds, without a filter that the optimizer could
+    push below the parse (which would parse every record a second time)."""
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(keep, F.array(row))))
 
 
 def parse_raw(raw: DataFrame, on_error: str = FAIL) -> tuple[DataFrame, DataFrame]:
@@ -67,12 +79,9 @@ def parse_raw(raw: DataFrame, on_error: str = FAIL) -> tuple[DataFrame, DataFram
         return readings, raw.limit(0).select("partition", "offset", "ts", "payload", F.lit(None).cast("string").alias("reject_reason"))
     if on_error != QUARANTINE:
         raise ValueError(f"on_error must be {FAIL!r} or {QUARANTINE!r}, not {on_error!r}")
-    readings = c.where(F.col("reject_reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "city", "aqi"
-    )
-    rejects = c.where(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", "ts", "payload", "reject_reason"
-    )
+    ok = F.col("reject_reason").isNull()
+    readings = _split(c, ok, ["topic", "partition", "offset", "ts", "city", "aqi"])
+    rejects = _split(c, ~ok, ["partition", "offset", "ts", "payload", "reject_reason"])
     return readings, rejects
 
 
@@ -119,7 +128,7 @@ def reject_reasons(spark: SparkSession, base: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rejected raw records per UTC day and reason."""
-    c = classify(_raw(spark, base)).where(F.col("reject_reason").isNotNull())
+    c = _split(classify(_raw(spark, base)), F.col("reject_reason").isNotNull(), ["ts", "reject_reason"])
     return c.groupBy(times.utc_day("ts").alias("day"), "reject_reason").agg(
         F.count(F.lit(1)).alias("records")
     )
