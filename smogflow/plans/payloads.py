@@ -224,6 +224,7 @@ def run_aqi_per_city(
     on_error: str = FAIL,
     fmt: str = topics.PARQUET,
     options: dict[str, str] | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Parse a landed raw topic into the readings topic.
 
@@ -238,9 +239,9 @@ def run_aqi_per_city(
         raw = classify(raw).cache()
     try:
         readings, rejects = parse_raw(raw.select("topic", "partition", "offset", "ts", "payload"), on_error)
-        topics.write_topic(readings_topic(readings), readings_target, fmt, options=options)
+        topics.write_topic(readings_topic(readings), readings_target, fmt, mode=mode, options=options)
         if on_error == QUARANTINE:
-            rejects.write.mode("overwrite").parquet(quarantine_target)
+            rejects.write.mode(mode).parquet(quarantine_target)
     finally:
         raw.unpersist()
 
@@ -252,6 +253,7 @@ def run_raw_to_mean_aqi(
     quarantine_target: str,
     size: str | int = times.DEFAULT_WINDOW,
     grace: str | int | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Parse, validate, drop late records and average in one job; write the mean topic.
 
@@ -263,8 +265,8 @@ def run_raw_to_mean_aqi(
     classified = classify(raw).cache()
     try:
         readings, rejects = parse_raw(classified.select(*raw.columns), QUARANTINE)
-        rejects.dropDuplicates(["partition", "offset"]).write.mode("overwrite").parquet(quarantine_target)
+        rejects.dropDuplicates(["partition", "offset"]).write.mode(mode).parquet(quarantine_target)
         kept = late.drop_late(readings, size, grace, distinct=True)
-        topics.write_topic(mean_jobs.means_topic(windows.window_means(kept, size)), means_target)
+        topics.write_topic(mean_jobs.means_topic(windows.window_means(kept, size)), means_target, mode=mode)
     finally:
         classified.unpersist()

@@ -306,6 +306,7 @@ def run_mean_aqi(
     means_target: str,
     size: str | int = times.DEFAULT_WINDOW,
     grace: str | int | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Windowed means of a landed readings topic, written as the mean topic.
 
@@ -316,4 +317,4 @@ def run_mean_aqi(
     from smogflow.sources import topics
 
     out = mean_aqi_of(topics.read_topic(spark, readings_location), size, grace)
-    topics.write_topic(mean_jobs.means_topic(out), means_target)
+    topics.write_topic(mean_jobs.means_topic(out), means_target, mode=mode)

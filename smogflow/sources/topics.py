@@ -89,11 +89,14 @@ def write_topic(
     records: DataFrame,
     target: str,
     fmt: str = PARQUET,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     options: dict[str, str] | None = None,
 ) -> None:
     """Write topic records to a Parquet folder or, for Kafka, to the broker.
 
+    An existing Parquet target is refused unless ``mode`` says otherwise
+    (``overwrite`` replaces it, so a retried job writes each record once).
+
     Kafka options should enable idempotence and ``acks=all``
     (``kafka.enable.idempotence``, ``kafka.acks``).
     """

@@ -165,5 +165,7 @@ def test_writers_round_trip(spark, base):
     landed = incremental.land_readings_by_day(spark, base)
     assert landed.count() == readings.decode_readings(spark, base).where("reject_reason is null").count()
     feeds.run_ingest(spark, tables.table_path(base, "feed_responses"), out + "/raw", out + "/fq")
-    feeds.run_ingest(spark, tables.table_path(base, "feed_responses"), out + "/raw", out + "/fq")
+    with pytest.raises(Exception):
+        feeds.run_ingest(spark, tables.table_path(base, "feed_responses"), out + "/raw", out + "/fq")
+    feeds.run_ingest(spark, tables.table_path(base, "feed_responses"), out + "/raw", out + "/fq", mode="overwrite")
     assert topics.read_topic(spark, out + "/raw").count() == feeds.write_raw_records(spark, base).count()
