@@ -20,7 +20,7 @@ class WordEncoder(dict):
     kept; at ``limit`` words the store starts anew, which bounds its memory.
     """
 
-    def __init__(self, path: str, limit: int = 600_000) -> None:
+    def __init__(self, path: str, limit: int = 1_500_000) -> None:
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
 
