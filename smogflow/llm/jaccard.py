@@ -55,9 +55,9 @@ class Entries(NamedTuple):
         """A row of a few bytes an entry for each part, with its documents in order."""
         order = np.lexsort((self.docs, parts))
         own, parts, rows = self.at(order), parts[order], []
-        for start, end in _runs(parts):
+        for start, end in zip(*_runs(parts)):
             docs = own.docs[start:end]
-            first, ends = np.array(_runs(docs)).T
+            first, ends = _runs(docs)
             rows.append((
                 int(parts[start]), docs[first].astype("<i8").tobytes(), own.sizes[start:end][first].astype("<u4").tobytes(), (ends - first).astype("<u4").tobytes(),
                 own.codes[start:end].astype("<u4").tobytes(), (own.codes[start:end] >> np.uint64(32)).astype("<u2").tobytes(), own.rarity[start:end].astype("u1").tobytes()))
@@ -70,10 +70,11 @@ class Entries(NamedTuple):
         return Entries(np.repeat(docs, counts), np.repeat(sizes, counts), low | high.astype(np.uint64) << np.uint64(32), rarity)
 
 
-def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values begins and ends."""
     edges = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return list(zip([0, *edges.tolist()], [*edges.tolist(), len(values)])) if len(values) else []
+    ends = np.append(edges, len(values)) if len(values) else edges
+    return np.append(0, edges)[: len(ends)], ends
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
@@ -121,10 +122,11 @@ def shared_shingles(docs: DataFrame, common: np.ndarray, ranges: int, words: int
     def count(rows: pa.Table) -> pa.Table:
         entries = Entries.unpacked(rows)
         if rows["part"][0].as_py() >= 0:
-            entries = entries.at(np.argsort(entries.codes, kind="stable"))
-            starts, ends = np.array(_runs(entries.codes)).T
+            order = np.argsort(entries.codes)
+            starts, ends = _runs(entries.codes[order])
             times = np.repeat(ends - starts, ends - starts)
-            entries = entries._replace(rarity=np.log2(times).astype(np.uint8)).at(times > 1)
+            shared = times > 1
+            entries = entries.at(order[shared])._replace(rarity=np.log2(times[shared]).astype(np.uint8))
         spread = entries.docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
         return _rows(entries.packed(spread.astype(np.int64) % ranges), _PACKED)
 
@@ -140,9 +142,9 @@ def linkable_sets(shared: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     def choose(rows: pa.Table) -> pa.Table:
         entries, out = Entries.unpacked(rows), []
         entries = entries.at(np.lexsort((entries.codes, entries.rarity, entries.docs)))
-        for start, end in _runs(entries.docs):
+        for start, end in zip(*_runs(entries.docs)):
             doc_id, n = int(entries.docs[start]), int(entries.sizes[start])
-            if 100 * (end - start) >= percent * n:
+            if 100 * int(end - start) >= percent * n:
                 codes = entries.codes[start:end].astype("<u8").tobytes()
                 out.append((doc_id, n, hashlib.sha256(codes).hexdigest() if end - start == n else str(doc_id), codes))
         return _rows(out, _SETS)

@@ -129,6 +129,8 @@ def _parse(record: bytes) -> Record:
     if not record.startswith(_VERSION) or not found:
         raise ValueError("no version line or header")
     fields = _fields(head.partition(b"\r\n")[2])
+    if not fields.get("warc-type") or not fields.get("warc-record-id"):
+        raise ValueError("no record type or id")
     length = fields.get("content-length", "")
     if not length.isdigit() or len(block) != int(length) + len(_END) or not block.endswith(_END):
         raise ValueError("wrong length")
