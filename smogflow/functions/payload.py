@@ -34,6 +34,7 @@ PAYLOAD_REASONS = (MALFORMED_JSON, MISSING_CITY, BAD_AQI)
 RESPONSE_REASONS = (FETCH_ERROR, BAD_ENVELOPE, MISSING_CITY, BAD_AQI)
 
 _CORRUPT = "_corrupt_record"
+_END_MARK = "end of text"
 # Strict JSON: the reader otherwise accepts single quotes and bare NaN tokens.
 STRICT_JSON = {
     "mode": "PERMISSIVE",
@@ -54,19 +55,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json(text: str | Column, parsed: Column) -> Column:
-    """True when ``text`` is strict JSON of any type.
+def is_json(text: str | Column) -> Column:
+    """True when ``text`` is one strict JSON value of any type and nothing else.
 
-    ``parsed`` is ``from_json`` of the text with a corrupt-record column.  It
-    flags malformed text, but also valid JSON that does not fit the schema;
-    those are told apart by the variant parser, which reads any JSON value.
+    The reader stops after the first value and ignores what follows, so the
+    text is read as the first element of an array whose second is a marker:
+    anything but one whole value changes the number of elements or breaks the
+    array.  Repeated member names are valid.
     """
-    t = _col(text)
-    return (
-        t.isNotNull()
-        & parsed.isNotNull()
-        & (parsed[_CORRUPT].isNull() | F.try_parse_json(t).isNotNull())
-    )
+    framed = F.concat(F.lit("["), _col(text), F.lit(f',"{_END_MARK}"]'))
+    parts = F.from_json(framed, "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _END_MARK), F.lit(False))
 
 
 def parse_payload(text: str | Column) -> Column:
@@ -90,7 +89,7 @@ def classify_payload(text: Column, parsed: Column) -> Column:
     name = parsed["city"]["name"]
     aqi = parsed["aqi"].try_cast("double")
     reason = (
-        F.when(~is_json(text, parsed), F.lit(MALFORMED_JSON))
+        F.when(~is_json(text), F.lit(MALFORMED_JSON))
         .when(name.isNull(), F.lit(MISSING_CITY))
         .when(aqi.isNull(), F.lit(BAD_AQI))
     )
@@ -126,16 +125,13 @@ def unwrap_envelope(
     b = _col(body)
     if as_variant is None or as_text is None:
         as_variant, as_text = envelope_json(b)
-    is_object_body = b.isNotNull() & as_text.isNotNull() & as_text[_CORRUPT].isNull()
+    is_object_body = is_json(b) & as_text.isNotNull() & as_text[_CORRUPT].isNull()
     has_data = F.array_contains(F.json_object_keys(b), F.lit("data"))
     envelope_ok = F.coalesce(is_object_body & has_data, F.lit(False))
     # Duplicate member names make the variant parser give up; the text form
     # then carries the member as written, which is JSON unless it was a string.
     raw = as_text["data"]
-    raw_parsed = F.from_json(raw, f"_probe string, {_CORRUPT} string", STRICT_JSON)
-    raw_json = F.when(
-        is_json(raw, raw_parsed), raw
-    ).otherwise(F.regexp_extract(F.to_json(F.array(raw)), r"^\[(.*)\]$", 1))
+    raw_json = F.when(is_json(raw), raw).otherwise(F.regexp_extract(F.to_json(F.array(raw)), r"^\[(.*)\]$", 1))
     variant_json = F.to_json(as_variant["data"])
     payload = F.when(
         envelope_ok,

@@ -14,7 +14,7 @@ the days already merged, and adds nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.functions import times
@@ -62,47 +62,56 @@ def land_readings_by_day(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(target).select(*READING_COLUMNS)
 
 
-def _bookmarks(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+MARKS = "topic string, partition int, offset bigint, run int"
+
+
+def _newest_marks(spark: SparkSession, path: str) -> tuple[int, list]:
+    """Number of the last run whose bookmarks are complete, and those: one row for each topic partition."""
+    if not _exists(spark, path):
+        return 0, []
+    marks = spark.read.schema(MARKS).parquet(path)
+    run = marks.select(F.max("run")).first()[0] or 0
+    return run, marks.where(F.col("run") == run).collect()
+
+
+def _save_marks(marks: DataFrame, path: str, run: int) -> None:
+    """Bookmarks of a run go into a folder of their own as one file, so they exist whole or not at all."""
+    marks.select("topic", "partition", "offset").coalesce(1).write.mode("overwrite").parquet(f"{path}/run={run}")
+
+
+def _past(marks: list) -> Column:
+    """Records behind the bookmarks, as a plain filter that reaches the scan."""
+    new = F.lit(True)
+    for m in marks:
+        here = (F.col("topic") == m.topic) & (F.col("partition") == m.partition)
+        new = new & (~here | (F.col("offset") > m.offset))
+    return new
 
 
 def run_incremental_totals(spark: SparkSession, records_df: DataFrame, state: str) -> None:
     """Merge the records past the saved bookmarks into the stored totals under ``state``.
 
-    ``state/totals`` is the keyed table (partitioned by day),
-    ``state/bookmarks`` the committed per-partition offsets and
-    ``state/pending`` the run in progress, if any.
+    ``state/totals`` is the keyed table (partitioned by day).  ``state/bookmarks``
+    has the per-partition offsets of each finished run, and ``state/pending`` those
+    that each run set out to reach.
     """
     table, marks_path, pending_path = f"{state}/totals", f"{state}/bookmarks", f"{state}/pending"
-    marks = _bookmarks(spark, marks_path)
-    pending = _bookmarks(spark, pending_path)
-    last_run = marks.select(F.max("run")).first()[0] if marks is not None else None
-    pending_run = pending.select(F.max("run")).first()[0] if pending is not None else None
-
-    positions = records_df.select("topic", "partition", "offset")
-    if marks is not None:
-        # One row per topic partition: bounded by the partition count, so
-        # broadcasting it is safe at any data size.
-        done = F.broadcast(marks.select("topic", "partition", F.col("offset").alias("_done")))
-        records_df = records_df.join(done, ["topic", "partition"], "left").where(
-            F.col("_done").isNull() | (F.col("offset") > F.col("_done"))
-        ).drop("_done")
-
-    if pending_run is not None and (last_run is None or pending_run > last_run):
-        run = pending_run
-        upper = F.broadcast(pending.select("topic", "partition", F.col("offset").alias("_upto")))
-        records_df = records_df.join(upper, ["topic", "partition"]).where(
-            F.col("offset") <= F.col("_upto")
-        ).drop("_upto")
-    else:
-        run = (last_run or 0) + 1
-        new_marks = positions.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
-        if marks is not None:
-            new_marks = new_marks.unionByName(marks.select("topic", "partition", "offset")).groupBy(
-                "topic", "partition"
-            ).agg(F.max("offset").alias("offset"))
-        new_marks.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(pending_path)
-        pending = spark.read.parquet(pending_path)
+    last_run, marks = _newest_marks(spark, marks_path)
+    pending_run, pending = _newest_marks(spark, pending_path)
+    records_df = records_df.where(_past(marks))
+    run = last_run + 1
+    if pending_run != run:
+        reached = records_df.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+        if marks:
+            saved = spark.createDataFrame(marks, MARKS).select("topic", "partition", "offset")
+            reached = reached.unionByName(saved).groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+        _save_marks(reached, pending_path, run)
+        _, pending = _newest_marks(spark, pending_path)
+    # A repeated run takes the same records as the one that failed.
+    planned = F.lit(False)
+    for m in pending:
+        planned = planned | ((F.col("topic") == m.topic) & (F.col("partition") == m.partition) & (F.col("offset") <= m.offset))
+    records_df = records_df.where(planned)
 
     deltas = windows.window_totals(records.valid_readings(records_df)).withColumn(
         "day", times.utc_day("window_start")
@@ -127,7 +136,7 @@ def run_incremental_totals(spark: SparkSession, records_df: DataFrame, state: st
         .partitionBy("day")
         .parquet(table)
     )
-    spark.read.parquet(pending_path).write.mode("overwrite").parquet(marks_path)
+    _save_marks(spark.createDataFrame(pending, MARKS), marks_path, run)
 
 
 def read_totals(spark: SparkSession, state: str) -> DataFrame:

@@ -115,7 +115,7 @@ def aqi_per_city_fail_mode(spark: SparkSession, base: str) -> DataFrame:
         text = str(err)
         reason = next((r for r in payload.PAYLOAD_REASONS if f"({r})" in text), None)
         start = text.find("invalid raw record")
-        row = ("stopped", None, reason, text[start:start + 200] if start >= 0 else text[:200])
+        row = ("stopped", None, reason, text[start:] if start >= 0 else text)
     return spark.createDataFrame(
         [row], "outcome string, readings bigint, reject_reason string, message string"
     )
