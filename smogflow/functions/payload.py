@@ -45,6 +45,8 @@ STRICT_JSON = {
 # ``aqi`` is read as text so that both 57 and "57" parse; a string field
 # receives the JSON text of a non-string value.
 PAYLOAD_SCHEMA = f"city struct<name: string>, aqi string, {_CORRUPT} string"
+# Each component is kept as JSON text, since any member may be of another type.
+COMPONENTS_SCHEMA = f"city struct<name: string>, components map<string, string>, {_CORRUPT} string"
 # ``data`` is read twice: as a variant, which keeps its JSON type, and as
 # text, which survives duplicate member names that a variant refuses.
 ENVELOPE_VARIANT_SCHEMA = f"data variant, {_CORRUPT} string"
@@ -101,6 +103,23 @@ def classify_payload(text: Column, parsed: Column) -> Column:
     )
 
 
+def component_values(components: str | Column) -> Column:
+    """``array<struct<pollutant, v>>`` of a payload's components; ``v`` is null unless it is a number.
+
+    The reader keeps repeated members of a map, so all but the last are left out here.
+    """
+    members = F.map_entries(_col(components))
+    names = F.map_keys(_col(components))
+    last = F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+
+    def measurement(member: Column) -> Column:
+        v = F.from_json(member["value"], "v variant", STRICT_JSON)["v"]
+        is_number = F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return F.struct(member["key"].alias("pollutant"), F.when(is_number, F.try_variant_get(v, "$", "double")).alias("v"))
+
+    return F.transform(last, measurement)
+
+
 def envelope_json(body: str | Column) -> tuple[Column, Column]:
     """The two strict parses of a response body: ``data`` as a variant and as text."""
     b = _col(body)

@@ -163,6 +163,22 @@ def city_name_variants(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def pollutant_daily_means(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and peak of each pollutant per city and UTC day, from the payloads' ``components``.
+
+    A component counts when it is an object with a number ``v``; whether the
+    payload has a usable AQI does not matter.
+    """
+    parsed = _raw(spark, base).select(
+        "ts", payload.is_json("payload").alias("_ok"), F.from_json("payload", payload.COMPONENTS_SCHEMA, payload.STRICT_JSON).alias("_json")
+    )
+    values = F.when(F.col("_ok") & F.col("_json.city.name").isNotNull(), payload.component_values("_json.components"))
+    measured = parsed.select("ts", F.col("_json.city.name").alias("city"), F.inline(values))
+    return measured.where("v IS NOT NULL").groupBy("city", times.utc_day("ts").alias("day"), "pollutant").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean_value"), F.max("v").alias("max_value")
+    )
+
+
 def payload_size_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: records, null values, and total and largest payload size in bytes."""
     recs = records.distinct_records(

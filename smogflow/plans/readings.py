@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smogflow.functions import times
+from smogflow.functions import codecs, times
 from smogflow.operators import late, ranking, records, scan, windows
 from smogflow.sources import tables
 
@@ -300,6 +300,40 @@ def readings_by_feed(spark: SparkSession, base: str) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
+def current_city_aqi(spark: SparkSession, base: str) -> DataFrame:
+    """The latest valid reading of every city.
+
+    Of readings with the same time the one with the greatest partition and
+    offset counts.  Copies of a record cannot change a maximum, so none are
+    removed, and only one value per city is decoded.
+    """
+    valid = tables.city_readings(spark, base).where(records.is_valid_reading())
+    newest = F.struct(times.truncate_ms("timestamp").alias("ts"), "partition", "offset", "value")
+    latest = valid.groupBy("key").agg(F.max(newest).alias("r"))
+    return latest.select(codecs.decode_text("key").alias("city"), "r.ts", codecs.decode_double("r.value").alias("aqi"))
+
+
+def high_aqi_episodes(
+    spark: SparkSession, base: str, threshold: float = 100.0, size: str | int = times.DEFAULT_WINDOW
+) -> DataFrame:
+    """Unbroken spells of windows whose mean AQI is above ``threshold``, per city.
+
+    A window without readings ends a spell.  Means within 1e-9 of the
+    threshold count as equal to it, so the order of summing cannot matter.
+    """
+    mean = F.col("mean_aqi")
+    high = windows.window_means(_readings(spark, base), size).where(~F.isnan(mean) & (mean > threshold + 1e-9 * abs(threshold)))
+    # Within a spell, the window's number and its rank grow alike.
+    number = F.unix_millis("window_start") / F.lit(times.duration_ms(size))
+    rank = F.row_number().over(Window.partitionBy("city").orderBy("window_start"))
+    return high.withColumn("_spell", number.cast("bigint") - rank).groupBy("city", "_spell").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("mean_aqi").alias("peak_aqi"),
+    ).drop("_spell")
+
+
 def run_mean_aqi(
     spark: SparkSession,
     readings_location: str,

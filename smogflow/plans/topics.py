@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogflow.functions import times
@@ -50,3 +50,46 @@ def partition_offsets(spark: SparkSession, base: str) -> DataFrame:
         times.truncate_ms("min_ts").alias("min_ts"),
         times.truncate_ms("max_ts").alias("max_ts"),
     )
+
+
+def _lag_quantile(lags: DataFrame, percent: int) -> DataFrame:
+    """Per partition, the smallest ``lag_ms`` that ``percent`` % of the rows don't exceed.
+
+    Exact, without sorting a whole partition's lags in one task: running counts
+    per minute of lag find the minute that holds the value, and only that
+    minute's distinct lags are then counted through.
+    """
+    counts = lags.groupBy("partition", "lag_ms").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("minute", times.floor_ms("lag_ms", times.MINUTE_MS))
+    minutes = counts.groupBy("partition", "minute").agg(F.sum("n").alias("n"))
+    whole, upto = Window.partitionBy("partition"), Window.partitionBy("partition").orderBy("minute")
+    needed = F.ceil(F.sum("n").over(whole) * percent / F.lit(100).cast("decimal(3,0)")).cast("bigint")
+    hit = minutes.select("partition", "minute", needed.alias("needed"), (F.sum("n").over(upto) - F.col("n")).alias("before"), "n")
+    hit = hit.where("before < needed AND needed <= before + n").drop("n")
+    inside = counts.join(hit, ["partition", "minute"])
+    reached = F.col("before") + F.sum("n").over(Window.partitionBy("partition").orderBy("lag_ms"))
+    inside = inside.withColumn("reached", reached).where("reached >= needed")
+    return inside.groupBy("partition").agg(F.min("lag_ms").alias(f"p{percent}_lag_ms"))
+
+
+def raw_topic_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per partition of the raw topic: how long records took from record time to first landing.
+
+    ``unlogged`` counts records without a landing; they have no lag.
+    """
+    position = ["partition", "offset"]
+    recs = tables.raw_records(spark, base).groupBy(*position).agg(F.min("timestamp").alias("timestamp"))
+    landed = tables.read_table(spark, base, tables.RAW_LANDINGS).groupBy(*position).agg(F.min("landed_at").alias("landed_at"))
+    lag = times.epoch_ms("landed_at") - times.epoch_ms("timestamp")
+    lags = recs.join(landed, position, "left").select("partition", lag.alias("lag_ms"))
+    totals = lags.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("lag_ms").isNull()).alias("unlogged"),
+        F.min("lag_ms").alias("min_lag_ms"),
+        F.avg("lag_ms").alias("mean_lag_ms"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+    p95 = _lag_quantile(lags.where("lag_ms IS NOT NULL"), 95)
+    return totals.join(p95, "partition", "left").select(
+        "partition", "records", "unlogged", "min_lag_ms", "mean_lag_ms", "p95_lag_ms", "max_lag_ms"
+    )

@@ -23,6 +23,13 @@ TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
 # A topic record is identified by its position.
 RECORD_ID = ["topic", "partition", "offset"]
 
+# When a topic record reached the landing folder.
+LANDING = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 # Feeds to poll.
 FEED_LIST = T.StructType([
     T.StructField("feed_id", T.LongType()),

@@ -16,6 +16,7 @@ from smogflow import schemas
 RAW_RECORDS = "raw_records"
 CITY_READINGS = "city_readings"
 WINDOW_MEANS = "window_means"
+RAW_LANDINGS = "raw_landings"
 FEED_LIST = "feed_list"
 FEED_RESPONSES = "feed_responses"
 
@@ -23,6 +24,7 @@ _SCHEMAS: dict[str, StructType] = {
     RAW_RECORDS: schemas.TOPIC_RECORD,
     CITY_READINGS: schemas.TOPIC_RECORD,
     WINDOW_MEANS: schemas.TOPIC_RECORD,
+    RAW_LANDINGS: schemas.LANDING,
     FEED_LIST: schemas.FEED_LIST,
     FEED_RESPONSES: schemas.FEED_RESPONSES,
 }

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_list", "feed_responses", "raw_records", "city_readings", "window_means")
+TABLES = ("feed_list", "feed_responses", "raw_records", "raw_landings", "city_readings", "window_means")
 
 
 def duck(base: str, sql: str) -> list[tuple]:
