@@ -15,8 +15,11 @@ from __future__ import annotations
 import functools
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +57,34 @@ def _vocabulary(path: str) -> tuple[sentencepiece.SentencePieceProcessor, dict[s
     return model, {p: i for p, i in pieces.items() if _START not in p[1:]}
 
 
+class _Tree(NamedTuple):
+    """The pieces as a letter tree.  Node 0 is none; the others are the beginnings of pieces."""
+
+    first: np.ndarray  # node of each code point as the first letter
+    column: np.ndarray  # column of each code point in ``step``
+    step: np.ndarray  # node reached from a node by a further letter
+    piece: np.ndarray  # piece that ends at each node, or -1
+
+
+@functools.lru_cache(maxsize=2)
+def _tree(path: str) -> _Tree:
+    _, pieces = _vocabulary(path)
+    nodes = {start: i for i, start in enumerate(sorted({p[:end] for p in pieces for end in range(1, len(p) + 1)}), 1)}
+    columns = {letter: i for i, letter in enumerate(sorted({x for p in pieces for x in p[1:]}), 1)}
+    first, column = (np.zeros(sys.maxunicode + 1, np.int32) for _ in range(2))
+    for letter, i in columns.items():
+        column[ord(letter)] = i
+    step = np.zeros((len(nodes) + 1, len(columns) + 1), np.int32)
+    piece = np.full(len(nodes) + 1, -1)
+    for start, i in nodes.items():
+        piece[i] = pieces.get(start, -1)
+        if len(start) == 1:
+            first[ord(start)] = i
+        else:
+            step[nodes[start[:-1]], columns[start[-1]]] = i
+    return _Tree(first, column, step, piece)
+
+
 class LanguageModel:
     """Piece probabilities of each language: a row of ``probabilities`` for each piece, the last for unknown characters."""
 
@@ -67,27 +98,26 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language, over all its segmentations."""
-        _, pieces = _vocabulary(self.vocabulary)
-        longest, unknown = max(map(len, pieces)), len(self.probabilities) - 1
+        tree, unknown = _tree(self.vocabulary), len(self.probabilities) - 1
         runs = [(r, k) for k, word in enumerate(words) for r in _runs(word)]
-        runs.sort(key=lambda x: len(x[0]))
         out = np.zeros((len(words), len(self.languages)))
-        at = 0
-        while at < len(runs):
-            size = len(runs[at][0])
-            end = next((i for i in range(at, len(runs)) if len(runs[i][0]) != size), len(runs))
-            same = runs[at:end]
-            forward = [np.ones((len(same), len(self.languages)))]
-            for stop in range(1, size + 1):
-                total = 0
-                for start in range(max(0, stop - longest), stop):
-                    none = unknown if stop - start == 1 else -1
-                    ids = np.fromiter((pieces.get(r[start:stop], none) for r, _ in same), np.int64, len(same))
-                    if (ids >= 0).any():
-                        total = total + forward[start] * np.where(ids[:, None] >= 0, self.probabilities[ids], 0)
-                forward.append(total)
-            np.add.at(out, [k for _, k in same], np.log(forward[-1]))
-            at = end
+        for size, same in groupby(sorted(runs, key=lambda x: len(x[0])), key=lambda x: len(x[0])):
+            texts, owners = zip(*same)
+            letters = np.array(texts, f"U{size}").view(np.uint32).reshape(-1, size)
+            forward = np.zeros((size + 1, len(texts), len(self.languages)))
+            forward[0] = 1
+            for start in range(size):
+                node = tree.first[letters[:, start]]
+                piece = tree.piece[node]
+                forward[start + 1] += forward[start] * self.probabilities[np.where(piece >= 0, piece, unknown)]
+                alive = np.flatnonzero(node)  # the words where a longer piece may begin here
+                for stop in range(start + 2, size + 1):
+                    node = tree.step[node[node > 0], tree.column[letters[alive, stop - 1]]]
+                    alive = alive[node > 0]
+                    piece = tree.piece[node[node > 0]]
+                    rows, piece = alive[piece >= 0], piece[piece >= 0]
+                    forward[stop, rows] += forward[start, rows] * self.probabilities[piece]
+            np.add.at(out, list(owners), np.log(forward[-1]))
         return out
 
     def learn(self, words: set[str]) -> None:
