@@ -10,15 +10,21 @@ the table they touch, then saves the new bookmarks.  Every merged row carries
 the id of the run that last changed it, and a run announces its id and target
 bookmarks before it merges; a run repeated after a failure therefore skips
 the days already merged, and adds nothing twice.
+
+``backfill_readings`` rebuilds chosen days of the landed readings from the raw
+topic, as after a parsing fix.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.functions import times
 from smogflow.operators import records, windows
+from smogflow.plans import payloads
 from smogflow.session import fresh_dir
 from smogflow.sources import tables
 from smogflow.streaming.sinks import _exists
@@ -27,6 +33,12 @@ READING_COLUMNS = ["partition", "offset", "ts", "day", "city", "aqi"]
 TOTAL_COLUMNS = ["city", "window_start", "window_end", "n", "total"]
 
 
+def _write_days(rows: DataFrame, target: str) -> None:
+    """Replace the days that ``rows`` holds; each gets a few files of even size, however large it is."""
+    even = rows.hint("rebalance", F.col("day"))
+    even.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
+
+
 def run_land_readings_by_day(records_df: DataFrame, target: str, quarantine: str) -> None:
     """Decode readings-topic records; land valid ones by UTC day, invalid ones with a reason."""
     decoded = records.decode_readings(records.distinct_records(records_df)).withColumn(
@@ -34,22 +46,9 @@ def run_land_readings_by_day(records_df: DataFrame, target: str, quarantine: str
     )
     decoded = decoded.cache()
     try:
-        (
-            decoded.where(F.col("reject_reason").isNull())
-            .select(*READING_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(target)
-        )
-        (
-            decoded.where(F.col("reject_reason").isNotNull())
-            .select("partition", "offset", "ts", "day", "reject_reason")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(quarantine)
-        )
+        _write_days(decoded.where(F.col("reject_reason").isNull()).select(*READING_COLUMNS), target)
+        rejected = decoded.where(F.col("reject_reason").isNotNull())
+        _write_days(rejected.select("partition", "offset", "ts", "day", "reject_reason"), quarantine)
     finally:
         decoded.unpersist()
 
@@ -62,6 +61,38 @@ def land_readings_by_day(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(target).select(*READING_COLUMNS)
 
 
+def run_backfill(spark: SparkSession, raw_records: DataFrame, target: str, first: dt.date, last: dt.date) -> None:
+    """Replace the readings of the UTC days ``first`` to ``last`` with those parsed from the raw topic.
+
+    Only the folders of these days are written; a day without valid raw
+    records ends up empty.  A repeated run writes the same rows again.
+    """
+    midnight = dt.datetime.combine(first, dt.time(), dt.timezone.utc)
+    days = [first + dt.timedelta(n) for n in range((last - first).days + 1)]
+    start_ms = int(midnight.timestamp()) * 1000
+    end_ms = start_ms + len(days) * times.DAY_MS
+    chosen = raw_records.where(
+        (F.col("timestamp") >= F.timestamp_millis(F.lit(start_ms))) & (F.col("timestamp") < F.timestamp_millis(F.lit(end_ms)))
+    )
+    readings, _ = payloads.parse_raw(payloads.raw_text(records.distinct_records(chosen)), payloads.QUARANTINE)
+    rebuilt = readings.withColumn("day", times.utc_day("ts")).select(*READING_COLUMNS).checkpoint()
+    _write_days(rebuilt, target)
+    filled = {r.day for r in rebuilt.select("day").distinct().collect()}
+    for day in days:
+        if day not in filled:
+            rebuilt.drop("day").limit(0).write.mode("overwrite").parquet(f"{target}/day={day}")
+
+
+def backfill_readings(
+    spark: SparkSession, base: str, first: dt.date = dt.date(2025, 6, 10), last: dt.date = dt.date(2025, 6, 12)
+) -> DataFrame:
+    """Land the readings topic by day, then rebuild the chosen days from the raw topic; returns all stored readings."""
+    target = fresh_dir(spark, "backfilled-readings")
+    run_land_readings_by_day(tables.city_readings(spark, base), target, fresh_dir(spark, "readings-quarantine"))
+    run_backfill(spark, tables.raw_records(spark, base), target, first, last)
+    return spark.read.parquet(target).select("day", "partition", "offset", "ts", "city", "aqi")
+
+
 MARKS = "topic string, partition int, offset bigint, run int"
 
 

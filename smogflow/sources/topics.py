@@ -76,6 +76,15 @@ def topic_records(
     )
 
 
+def own_position(batch: int = 0) -> tuple[Column, Column]:
+    """A partition and offset for each record written: the writing task, and the row number there.
+
+    Offsets of a later ``batch`` lie above those of all earlier ones.
+    """
+    row_bits = F.lit((1 << 33) - 1)
+    return F.spark_partition_id(), F.lit(batch << 33) + F.monotonically_increasing_id().bitwiseAND(row_bits)
+
+
 def kafka_frame(records: DataFrame) -> DataFrame:
     """Columns the Kafka sink takes, with the record time carried in a header."""
     header = F.struct(
