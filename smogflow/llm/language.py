@@ -18,7 +18,7 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,11 +37,13 @@ _RARE = 1e-10  # probability of a character that is no piece
 _SMOOTHING = 0.1
 _KEPT_WORDS = 600_000
 _LETTER = re.compile(r"[^\W\d_]")
-_MARKS = str.maketrans(dict.fromkeys(".,;:!?\"()[]|", " "))
+_MARKS = b".,;:!?\"()[]|"
+_BLANKS = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
 
 def _words(text: str) -> list[str]:
-    return text.lower().translate(_MARKS).split()
+    # As bytes, since replacing characters is much slower in a string.
+    return text.lower().encode().translate(_BLANKS).decode().split()
 
 
 def _runs(word: str) -> list[str]:
@@ -85,16 +87,24 @@ def _tree(path: str) -> _Tree:
     return _Tree(first, column, step, piece)
 
 
+class _Numbers(dict):
+    """A number for each word, in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class LanguageModel:
     """Piece probabilities of each language: a row of ``probabilities`` for each piece, the last for unknown characters."""
 
     def __init__(self, languages: list[str], probabilities: np.ndarray, vocabulary: str) -> None:
         self.languages, self.probabilities, self.vocabulary = languages, probabilities, vocabulary
-        self.kept: dict[str, int] = {}
+        self.kept = _Numbers()
         self.table = np.zeros((0, len(languages)))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"kept": {}, "table": self.table[:0]}
+        return self.__dict__ | {"kept": _Numbers(), "table": self.table[:0]}
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language, over all its segmentations."""
@@ -103,42 +113,51 @@ class LanguageModel:
         out = np.zeros((len(words), len(self.languages)))
         for size, same in groupby(sorted(runs, key=lambda x: len(x[0])), key=lambda x: len(x[0])):
             texts, owners = zip(*same)
-            letters = np.array(texts, f"U{size}").view(np.uint32).reshape(-1, size)
+            letters = np.ascontiguousarray(np.array(texts, f"U{size}").view(np.uint32).reshape(-1, size).T)
+            columns = tree.column.take(letters)
             forward = np.zeros((size + 1, len(texts), len(self.languages)))
             forward[0] = 1
             for start in range(size):
-                node = tree.first[letters[:, start]]
-                piece = tree.piece[node]
-                forward[start + 1] += forward[start] * self.probabilities[np.where(piece >= 0, piece, unknown)]
+                node = tree.first.take(letters[start])
+                piece = tree.piece.take(node)
+                forward[start + 1] += forward[start] * self.probabilities.take(np.where(piece >= 0, piece, unknown), axis=0)
                 alive = np.flatnonzero(node)  # the words where a longer piece may begin here
+                node = node.take(alive)
                 for stop in range(start + 2, size + 1):
-                    node = tree.step[node[node > 0], tree.column[letters[alive, stop - 1]]]
-                    alive = alive[node > 0]
-                    piece = tree.piece[node[node > 0]]
-                    rows, piece = alive[piece >= 0], piece[piece >= 0]
-                    forward[stop, rows] += forward[start, rows] * self.probabilities[piece]
+                    node = tree.step[node, columns[stop - 1].take(alive)]
+                    on = np.flatnonzero(node)
+                    if not len(on):
+                        break
+                    alive, node = alive.take(on), node.take(on)
+                    piece = tree.piece.take(node)
+                    ends = np.flatnonzero(piece >= 0)
+                    rows = alive.take(ends)
+                    forward[stop, rows] += forward[start].take(rows, axis=0) * self.probabilities.take(piece.take(ends), axis=0)
             np.add.at(out, list(owners), np.log(forward[-1]))
         return out
 
-    def learn(self, words: set[str]) -> None:
-        """Keep the scores of further words; the store starts anew at its limit."""
-        if len(self.kept) + len(words) > _KEPT_WORDS:
-            self.kept, self.table = {}, self.table[:0]
-        new = [w for w in words if w not in self.kept]
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The row of each word in the table of scores, which may still lack new ones."""
+        return np.fromiter(map(self.kept.__getitem__, words), np.int64, len(words))
+
+    def learn(self) -> None:
+        """Score the words that are new since the last call."""
+        new = list(islice(reversed(self.kept), len(self.kept) - len(self.table)))[::-1]
         if new:
-            self.kept.update(zip(new, range(len(self.table), len(self.table) + len(new))))
             self.table = np.concatenate((self.table, self.word_scores(new)))
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its probability for each text; ``und`` and 0 for null or a text without letters."""
-        split = [_words(t) if t and _LETTER.search(t) else None for t in texts]
-        self.learn({w for words in split if words for w in words})
+        if len(self.kept) > _KEPT_WORDS:  # the store starts anew
+            self.kept, self.table = _Numbers(), self.table[:0]
+        found = [self.numbers(_words(t)) if t and _LETTER.search(t) else None for t in texts]
+        self.learn()
         out = []
-        for words in split:
-            if not words:
+        for words in found:
+            if words is None:
                 out.append((UNKNOWN, 0.0))
                 continue
-            scores = self.table[np.fromiter(map(self.kept.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            scores = self.table.take(words, axis=0).sum(axis=0)
             chances = np.exp(scores - scores.max())
             best = int(chances.argmax())
             out.append((self.languages[best], float(chances[best] / chances.sum())))
