@@ -23,9 +23,11 @@ from smogflow.llm.top_k import matrix, usable
 
 LEAST_COSINE = 0.98
 PIVOTS = 128  # reference points: a fixed number of rows, chosen by a hash
+PIVOT_COSINE = 0.9  # no two pivots are closer, or near copies would pick among pivots of their own kind by chance
 NEAREST = 8
 LEAST_SHARED = 3
 _BLOCK = 2048
+_DRAWN = 4096
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -38,6 +40,32 @@ def _padded(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(vectors, ((0, 0), (0, max(0, width - vectors.shape[1]))))[:, :width]
 
 
+def choose_pivots(entries: DataFrame) -> np.ndarray:
+    """Up to ``PIVOTS`` unit vectors of ``content, embedding``, none within ``PIVOT_COSINE`` of another.
+
+    Rows are drawn by a hash, and again from those far from all pivots so far, until there
+    are enough pivots or every row is close to one.
+    """
+    points, left = np.zeros((0, 0)), entries.select("content", "embedding")
+    while len(points) < PIVOTS and (rows := left.count()):
+        share = F.pmod(F.xxhash64("content"), F.lit(2**32)) < int(2**32 * min(1.0, _DRAWN / rows))
+        drawn = _unit(matrix(left.where(share).toArrow().sort_by("content")["embedding"]))
+        width = max(points.shape[1], drawn.shape[1])
+        points, drawn = _padded(points, width), _padded(drawn, width)
+        while len(drawn) and len(points) < PIVOTS:
+            points = np.vstack((points, drawn[:1]))
+            drawn = drawn[drawn @ points[-1] <= PIVOT_COSINE]
+
+        def far(batches, points=points):
+            for batch in batches:
+                if batch.num_rows:
+                    own = _padded(_unit(matrix(pa.chunked_array([batch["embedding"]]))), points.shape[1])
+                    yield batch.filter(pa.array((own @ points.T).max(axis=1) <= PIVOT_COSINE))
+
+        left = entries.select("content", "embedding").mapInArrow(far, left.schema)
+    return points
+
+
 def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """Links between the rows of ``vec_id, embedding, label`` with equal labels and a cosine of ``least`` or more.
 
@@ -51,8 +79,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     entries = named.where("linkable").groupBy("content").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
     entries = settle(entries, "vector-entries")
-    pivots = entries.orderBy(F.xxhash64("content")).limit(PIVOTS).select("embedding").toArrow()
-    points = _unit(matrix(pivots["embedding"])) if len(pivots) else np.zeros((0, 0))
+    points = choose_pivots(entries)
     near = min(NEAREST, len(points))
     enough = min(LEAST_SHARED, near)
 

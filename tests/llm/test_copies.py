@@ -93,6 +93,17 @@ def test_near_vectors_have_exact_links(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_large_group_of_noisy_copies_is_linked(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(1000, 64))
+    rows = np.concatenate((centres, centres + rng.normal(size=(1000, 64)) * 0.1, centres[0] + rng.normal(size=(1000, 64)) * 0.1))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum() - len(rows)
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in link_vectors(table).collect())
+    assert 0.99 * links <= found <= links
+
+
 def test_search_is_exact_with_ties(spark):
     rows = spark.createDataFrame([r[:2] for r in vectors()], "vec_id long, embedding array<float>")
     found = search(rows.where("vec_id % 50 = 0 OR vec_id = 905"), rows).collect()
