@@ -14,6 +14,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -45,6 +46,8 @@ BOILERPLATE_NAMES = frozenset(
     "discussion footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice notification outbrain pagination pager "
     "paywall popup promo promotion recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription taboola tags toolbar widget widgets".split())
+# What follows these in a name is what the element has, lacks or is about, not what it is.
+_ABOUT = frozenset("category has have no non not tag topic with without".split())
 NAME_WEIGHT, BOILERPLATE_WEIGHT = 2.5, -12.0
 LINK_WEIGHT = -4.0  # times the share of the text that is links
 WORD_WEIGHT, MOST_WORDS = 0.08, 40
@@ -56,10 +59,12 @@ _SPACE = re.compile(r"\s+")
 
 class Element(NamedTuple):
     tag: str
-    weight: float  # of this element and all around it
+    weight: float  # of this element and all around it, without boilerplate names
+    named: tuple[int, ...]  # which of these elements have a boilerplate name
     depth: int
     hidden: bool
     in_article: bool
+    article: int  # number of the outermost article around it, or 0
     path: tuple[int, ...]
 
 
@@ -67,11 +72,13 @@ class Block(NamedTuple):
     text: str
     linked: int  # characters in links
     element: Element
+    against: int = 0  # elements around it whose names speak for boilerplate
 
 
 def _names(attributes: dict[str, str | None]) -> set[str]:
     text = " ".join(attributes.get(k) or "" for k in ("class", "id"))
-    return set(_NAME.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", text).lower()))
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", text).lower().split()
+    return {word for name in names for word in takewhile(lambda w: w not in _ABOUT, _NAME.findall(name))}
 
 
 class _Blocks(HTMLParser):
@@ -79,7 +86,9 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", BASE_WEIGHT, 0, False, False, ())]
+        self.open = [Element("", BASE_WEIGHT, (), 0, False, False, 0, ())]
+        self.around_main: set[int] = set()
+        self.around_article: dict[int, tuple[int, ...]] = {}
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.links = self.linked = self.count = 0
@@ -109,16 +118,27 @@ class _Blocks(HTMLParser):
         weight = SECTION_WEIGHTS.get(tag, 0.0)
         if tag == "header" and not around.in_article:
             weight = HEADER_WEIGHT
-        hidden = around.hidden or tag in HIDDEN_TAGS
+        hidden, named, kind = around.hidden or tag in HIDDEN_TAGS, around.named, tag
         if attributes:
-            weight += ROLE_WEIGHTS.get((attributes.get("role") or "").lower(), 0.0)
+            role = (attributes.get("role") or "").lower()
+            weight += ROLE_WEIGHTS.get(role, 0.0)
+            kind = role if role in ("article", "main") else tag
             if tag not in ("html", "body") and ("class" in attributes or "id" in attributes):
                 names = _names(attributes)
-                weight += BOILERPLATE_WEIGHT if names & BOILERPLATE_NAMES else NAME_WEIGHT if names & CONTENT_NAMES else 0.0
+                if names & BOILERPLATE_NAMES:
+                    named = (*named, self.count)
+                elif names & CONTENT_NAMES:
+                    weight += NAME_WEIGHT
             style = (attributes.get("style") or "").replace(" ", "").lower()
             hidden = hidden or "hidden" in attributes or "display:none" in style
         path = (*around.path, self.count) if tag in BLOCK_TAGS else around.path
-        return Element(tag, around.weight + weight, len(path), hidden, around.in_article or tag in ("article", "main"), path)
+        article = around.article
+        if kind == "main":
+            self.around_main.update(named)
+        elif kind == "article" and not article:
+            article = self.count
+            self.around_article[article] = around.named
+        return Element(tag, around.weight + weight, named, len(path), hidden, around.in_article or tag in ("article", "main"), article, path)
 
     def close_implied(self, tag: str) -> None:
         """A block ends an open paragraph or heading; list items and cells end their like."""
@@ -154,18 +174,36 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
+    def around_content(self) -> set[int]:
+        """Elements around the page's main part or its article, whose names then say nothing of it.
+
+        The article is the longest one, unless more text stands outside of articles with
+        nothing against it: then the articles are teasers or comments.
+        """
+        plain = dict.fromkeys(self.around_article, 0)
+        outside = 0
+        for text, linked, element, _ in self.blocks:
+            if element.article:
+                plain[element.article] += len(text) - linked
+            elif not element.named and element.weight >= BASE_WEIGHT:
+                outside += len(text) - linked
+        longest = max(plain, key=plain.__getitem__, default=0)
+        return self.around_main.union(self.around_article[longest] if longest and plain[longest] > outside else ())
+
+
 def page_blocks(html: str) -> list[Block]:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    around = parser.around_content()
+    return [b._replace(against=sum(i not in around for i in b.element.named)) if b.element.named else b for b in parser.blocks]
 
 
 def block_score(block: Block) -> float:
     """How much the classifier takes a block for content; below 0 for boilerplate."""
     words = min(block.text.count(" ") + 1, MOST_WORDS)
-    return block.element.weight + WORD_WEIGHT * words + LINK_WEIGHT * min(1.0, block.linked / len(block.text))
+    return block.element.weight + BOILERPLATE_WEIGHT * block.against + WORD_WEIGHT * words + LINK_WEIGHT * min(1.0, block.linked / len(block.text))
 
 
 def _distance(a: Element, b: Element) -> int:

@@ -56,6 +56,20 @@ def test_page_text_is_the_article(spark):
     assert [r.text for r in rows] == [expected, "", ""]
 
 
+def test_names_around_the_article_do_not_drop_it():
+    story = "<p>" + "The river rose by a metre in the night and the lower road was closed. " * 3 + "</p>"
+    text = story[3:-5].strip()
+    advert = "<div class='sidebar'><p>" + "Buy our great product today for very little money. " * 3 + "</p></div>"
+    for name in ("has-sidebar", "no-sidebar", "with-comments", "social-news", "hasSidebar"):
+        assert main_text(f"<div class='{name}'><article>{story}</article>{advert}</div>") == text
+        assert main_text(f"<div id='{name}'><main>{story}</main></div>{advert}") == text
+    assert main_text(f"<div class='content has-sidebar'>{story}</div>{advert}") == text
+    teasers = "<div class='related'><article><p>Another story that you may like to read.</p></article></div>"
+    comments = "<div id='comments'><article class='comment'><p>I saw it too, it was quite a sight to see.</p></article></div>"
+    assert main_text(f"<div class='content'>{story}</div>{teasers}{comments}") == text
+    assert main_text(f"<div class='social-news'><article>{story}</article>{comments}{teasers}</div>") == text
+
+
 def test_minimum_cut_smooths_a_weak_node():
     assert minimum_cut([5.0, -0.5, 5.0, -5.0], [{1: 1.0}, {0: 1.0, 2: 1.0}, {1: 1.0, 3: 1.0}, {2: 1.0}]) == [True, True, True, False]
 
