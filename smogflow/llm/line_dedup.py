@@ -1,18 +1,21 @@
-"""Removing runs of lines that repeat earlier ones, by winnowing.
-
-A window is a run of lines that just reaches a number of words.  Its line with the
-smallest hash is its fingerprint, so two equal windows always have the same one, and
-neighbouring windows mostly share theirs.  Only fingerprints found in several places go
-on: there the windows around them are compared as a whole, those that begin and those that
-end at each line.  Together they reach both ways to the ends of every repeated run that
-is long enough.  The first copy stays and later ones go.
+"""Removing passages that repeat earlier ones, by winnowing.
+
+A window is a run of a fixed number of words, wherever it begins in a line.  Its few words
+in a row with the smallest hash are its mark, so two equal windows always have the same
+one, and neighbouring windows mostly share theirs: those make a stretch.  Only stretches
+whose mark is found in several places go on.  A stretch that equals an earlier one as a
+whole is a repeat; among the others, which lie at the ends of repeats, the windows are
+compared one by one.  Together they reach both ways, word by word, to the ends of every
+repeated passage that is long enough.  The first copy stays and later ones go.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,81 +23,158 @@ from pyspark.sql import functions as F
 from smogflow.llm.storage import lookup, settle, table
 
 LEAST_WORDS = 50  # shorter repeats, such as headings and licence lines, stay
-_WINDOW = pa.struct([("content", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
-
-
-def _hash(*parts: bytes) -> int:
-    return int.from_bytes(blake2b(b"\n".join(parts), digest_size=8).digest(), "little", signed=True)
-
-
-def windows(words: list[int], least: int) -> set[tuple[int, int]]:
-    """Shortest runs of at least ``least`` words that begin, or end, at each line."""
-    found, start, total = set(), 0, 0
-    for end, n in enumerate(words):
-        total += n
-        while total - words[start] >= least:
-            total -= words[start]
-            start += 1
-        if total >= least:
-            found.add((start, end))
-    end, total = len(words) - 1, 0
-    for start in range(len(words) - 1, -1, -1):
-        total += words[start]
-        while total - words[end] >= least:
-            total -= words[end]
-            end -= 1
-        if total >= least:
-            found.add((start, end))
-    return found
-
-
-def fingerprints(text: str, least: int) -> dict[int, list[tuple[int, int, int]]]:
-    """For each fingerprint's line: the windows that it stands for, as content hash and first and last line.
-
-    Lines count without outer white space, and blank ones not at all.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+_MOST_WORDS_HELD = 500_000
+_WORD = re.compile(rb"\S+\s*")
+
+
+class _WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _MOST_WORDS_HELD:
+            self.clear()
+        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return value
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
+
+
+class Passages:
+    """Hashes of any run of words of a text; equal runs have equal hashes."""
+
+    def __init__(self) -> None:
+        self.words = _WordHashes()
+        self.up, self.down = _powers(_BASE, 1024), _powers(_INVERSE, 1024)
+
+    def read(self, text: str | None) -> int:
+        """Take up a text and return its number of words, which end at ASCII white space."""
+        words = (text or "").encode().split()
+        if len(words) > len(self.up):
+            self.up, self.down = _powers(_BASE, 2 * len(words)), _powers(_INVERSE, 2 * len(words))
+        own = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(own * self.up[: len(words)], out=self.sums[1:])
+        return len(words)
+
+    def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words from each ``first`` up to before ``end``."""
+        mixed = (self.sums[end] - self.sums[first]) * self.down[first] + (end - first).astype(np.uint64)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return mixed ^ (mixed >> np.uint64(32))
+
+
+def stretches(passages: Passages, words: int, least: int) -> tuple[np.ndarray, ...]:
+    """``mark, content, first, last`` of each stretch, with its first and last window's first word."""
+    size = max(1, least // 6)
+    at = np.arange(words - size + 1)
+    marks = passages.hashes(at, at + size)
+    # The smallest hash of each window, with its place in the lower half.
+    lowest, reach, width = (marks & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64), 1, least - size + 1
+    while reach < width:
+        step = min(reach, width - reach)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        reach += step
+    place = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))
+    last = np.concatenate((first[1:] - 1, [len(place) - 1]))
+    return marks[place[first]].view(np.int64), passages.hashes(first, last + least).view(np.int64), first, last
+
+
+def _batches(found: Iterator[tuple[int, tuple[np.ndarray, ...]]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``doc_id`` and the columns found for it, some ten thousands at a time."""
+    held, rows = [], 0
+    for doc_id, columns in found:
+        held.append((np.full(len(columns[0]), doc_id, np.int64), *columns))
+        rows += len(columns[0])
+        if rows > 50_000:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=["doc_id", *names])
+            held, rows = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=["doc_id", *names])
+
+
+def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id, runs`` for documents with later copies: an array of the first and last word of each."""
+
+    def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = Passages()
+        texts = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
+        sizes = ((doc_id, passages.read(text.as_py())) for doc_id, text in texts)
+        yield from _batches(((doc_id, stretches(passages, n, least)) for doc_id, n in sizes if n >= least), ["mark", "content", "first", "last"])
+
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = Passages()
+
+        def found() -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+            for batch in batches:
+                for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
+                    passages.read(text.as_py())
+                    first = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places])
+                    yield doc_id, (passages.hashes(first, first + least).view(np.int64), first)
+
+        yield from _batches(found(), ["content", "first"])
+
+    def several(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+
+    def later(rows: DataFrame, originals: DataFrame) -> DataFrame:
+        return lookup(rows, originals, ["content"], F.col("doc_id")).where(F.struct("doc_id", "first") > F.struct("original.doc_id", "original.first"))
+
+    texts = docs.select("doc_id", "text")
+    marked = settle(texts.mapInArrow(all_stretches, "doc_id long, mark long, content long, first long, last long"), "passage-marks")
+    near = settle(lookup(marked, several(marked, "mark"), ["mark"], F.col("doc_id")), "passage-stretches")
+    originals = near.groupBy("content").agg(F.min(F.struct("doc_id", "first", "last", "mark")).alias("original"), F.count("*").alias("n"))
+    originals = settle(originals, "passage-originals")
+    whole = later(near, originals.where("n > 1").drop("n")).select("doc_id", "first", (F.col("last") + least - 1).alias("last"))
+
+    # The earliest copy of any window lies in a stretch without an earlier equal.
+    heads = originals.select("original.*")
+    places = lookup(heads, several(heads, "mark"), ["mark"], F.col("doc_id")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    single = texts.join(settle(places, "passage-places"), "doc_id").select("doc_id", "text", "places")
+    single = settle(single.mapInArrow(single_windows, "doc_id long, content long, first long"), "passage-windows")
+    firsts = single.groupBy("content").agg(F.min(F.struct("doc_id", "first")).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    parts = later(single, firsts).select("doc_id", "first", (F.col("first") + least - 1).alias("last"))
+    return whole.union(parts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+
+
+def without_words(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
+    """``text`` without the words of ``runs``, and how many lines went as a whole.
+
+    Blank lines between removed words go too.
     """
-    lines = [(i, line) for i, line in enumerate(x.strip().encode() for x in text.split("\n")) if line]
-    hashes = [_hash(line) for _, line in lines]
-    found: dict[int, list[tuple[int, int, int]]] = {}
-    for first, last in windows([len(line.split()) for _, line in lines], least):
-        at = min(range(first, last + 1), key=hashes.__getitem__)
-        content = _hash(*(line for _, line in lines[first : last + 1]))
-        found.setdefault(at, []).append((content, lines[first][0], lines[last][0]))
-    return {i: (hashes[i], w) for i, w in found.items()}
-
-
-def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, runs`` for documents with later copies: an array of the first and last line of each."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            marks, ids, places = [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                for mark, own in fingerprints(text or "", least).values():
-                    marks.append(mark)
-                    ids.append(doc_id)
-                    places.append([dict(zip(("content", "first", "last"), w)) for w in own])
-            yield pa.RecordBatch.from_arrays([pa.array(marks, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.list_(_WINDOW))], names=["mark", "doc_id", "windows"])
-
-    schema = "mark long, doc_id long, windows array<struct<content: long, first: int, last: int>>"
-    marks = settle(docs.select("doc_id", "text").mapInArrow(run, schema), "line-fingerprints")
-    several = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    near = lookup(marks, several, ["mark"], F.col("doc_id")).select("doc_id", F.inline("windows"))
-    near = settle(near, "line-windows")
-    original = near.groupBy("content").agg(F.min(F.struct("doc_id", "first")).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = lookup(near, original, ["content"], F.col("doc_id")).where(F.struct("doc_id", "first") > F.col("original"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    lines = text.encode().split(b"\n")
+    sizes = [len(line.split()) for line in lines]
+    gone = np.zeros(sum(sizes) + 2, bool)  # with a word that stays at either end
+    for run in runs:
+        gone[run["first"] + 1 : run["last"] + 2] = True
+    kept, at = [], 1
+    for line, size in zip(lines, sizes):
+        own = gone[at : at + size] if size else gone[at - 1 : at + 1]
+        at += size
+        if own.all():
+            continue
+        if size and own.any():
+            indent = line[: len(line) - len(line.lstrip())]
+            line = indent + b"".join(word for word, out in zip(_WORD.findall(line), own) if not out)
+            line = line.rstrip() if own[-1] else line
+        kept.append(line)
+    return b"\n".join(kept).decode(), len(lines) - len(kept)
 
 
 def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without lines that lie in a repeated run of at least ``least`` words.
+    """``docs`` without words that lie in a repeated passage of at least ``least`` words.
 
-    Documents count in order of doc_id, so the copy in the smallest one stays; repeats
-    within a document go too, and so do blank lines inside a run.  Adds ``lines_removed``; all other columns stay as they are.
+    A passage may begin and end within a line.  Documents count in order of doc_id, so the
+    copy in the smallest one stays; repeats within a document go too.  Adds
+    ``lines_removed``, the lines that went as a whole; all other columns stay as they are.
     A null text stays null, and a document that only repeats others ends up empty.
     """
     names = [c for c in docs.columns if c != "lines_removed"]
-    rows = docs.select(*[f"`{c}`" for c in names]).join(repeated_lines(docs, least).withColumnRenamed("runs", "_runs"), "doc_id", "left")
+    rows = docs.select(*[f"`{c}`" for c in names]).join(repeated_passages(docs, least).withColumnRenamed("runs", "_runs"), "doc_id", "left")
     schema = docs.select(*[f"`{c}`" for c in names]).schema.add("lines_removed", "integer")
     at = names.index("text")
 
@@ -103,9 +183,7 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
             for i, runs in enumerate(batch["_runs"].to_pylist()):
                 if runs:
-                    lines = texts[i].split("\n")
-                    gone = {k for r in runs for k in range(r["first"], r["last"] + 1)}
-                    texts[i], removed[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone)
+                    texts[i], removed[i] = without_words(texts[i], runs)
             columns = [batch[c] for c in names]
             columns[at] = pa.array(texts, batch["text"].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int32())], names=[*names, "lines_removed"])
@@ -114,5 +192,5 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """The corpus without repeated passages of lines."""
+    """The corpus without repeated passages."""
     return drop_repeated_lines(table(spark, base, "documents").select("doc_id", "text"))

@@ -53,6 +53,29 @@ def test_repeated_lines_match_brute_force(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_repeats_within_lines_match_brute_force(spark):
+    rng = random.Random(9)
+    passages = [[f"p{k}-{i}" for i in range(n)] for k, n in enumerate((5, 6, 9, 40, 90))]
+    docs = [(200, None), (201, "a a a a a a a a a a")]
+    for d in range(80):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            passage = rng.choice(passages)
+            start = rng.choice([0, 0, rng.randrange(len(passage))])
+            words += [rng.choice("xyz") for _ in range(rng.randint(0, 3))] + passage[start : rng.choice([len(passage), len(passage) - 1])]
+        docs.append((d, "".join(w + rng.choice([" ", " ", " ", "  ", "\n", "\n\n"]) for w in words)))
+    for least in (6, 20):
+        rows = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), least=least).collect()
+        found, seen = {r.doc_id: r.text for r in rows}, set()
+        for d, text in sorted(docs):
+            words, gone = (text or "").split(), set()
+            for i in range(len(words) - least + 1):
+                window = tuple(words[i : i + least])
+                gone |= set(range(i, i + least)) if window in seen else set()
+                seen.add(window)
+            assert (found[d] or "").split() == [w for i, w in enumerate(words) if i not in gone]
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(6)
     base = [" ".join(f"w{rng.randint(0, 400)}" for _ in range(n)) for n in (8, 30, 120, 300)]
