@@ -41,11 +41,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that the sources reach their target weights."""
-    taken = words_taken(docs).where("taken > 0")
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
-    rows = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return rows.select(docs.columns)
+    """Repeat or leave out documents so that the sources reach their target weights.
+
+    The last copy of a source's last document ends where the source reaches its target.
+    """
+    taken = words_taken(docs).where("taken > 0").select("doc_id", "size", "taken")
+    copies = taken.withColumn("_before", F.explode(F.expr("sequence(0L, taken - 1, size)")))
+    rows = docs.join(copies.withColumn("_words", F.least("size", F.col("taken") - F.col("_before"))), "doc_id")
+    words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the white space before it
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
+    rows = rows.withColumn("text", F.when(F.col("_words") < F.col("size"), cut).otherwise(F.col("text")))
+    return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import zlib
 
 import pyarrow as pa
 
+from corpus_pipeline import mix_to_weights
 from smogflow.llm.html_text import extract_text, main_text, minimum_cut
 from smogflow.llm.language import identify, train
 from smogflow.llm.mixing import words_taken
@@ -29,6 +30,17 @@ def test_mix_meets_targets_and_limits(spark):
     assert words_taken(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_mixed_texts_meet_targets(spark):
+    docs = [(i, "w  x\n" * 10, "en", "a", 50) for i in range(20)] + [(100, " y\nz" * 500, "en", "b", 2000), (101, "v " * 900, "en", "c", 1800)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    targets = {r.source: r.target for r in words_taken(table).collect()}
+    rows = mix_to_weights(spark, table, "").collect()
+    words = {s: sum(len(r.text.split()) for r in rows if r.source == s) for s in targets}
+    assert all(abs(words[s] - target) <= 1 for s, target in targets.items())
+    texts = {d[0]: d[1] for d in docs}
+    assert all(texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text) for r in rows)
+
+
 def test_languages_are_told_apart(spark, tokenizers):
     english = ["the cat sat on the mat and looked at the bird", "we went to the market with our friends this morning"]
     german = ["die Katze sitzt auf der Matte und schaut den Vogel an", "wir gingen heute morgen mit unseren Freunden auf den Markt"]
