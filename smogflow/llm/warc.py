@@ -232,7 +232,8 @@ def read_archives(names: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield _batch(rows, schema)
 
-    return names.select("file").repartition("file").mapInArrow(run, RECORDS)
+    # A list of names is too small for Spark to split by size, so the number of tasks is given.
+    return names.select("file").repartition(max(1, names.count()), "file").mapInArrow(run, RECORDS)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -99,6 +99,11 @@ def test_archives_share_payloads_and_round_trip(spark):
         assert rows[page_id].payload == (None if page_id in (1, 2) else payload)
 
 
+def test_archives_are_read_in_many_tasks(spark):
+    names = spark.createDataFrame([(f"pages-{i}.warc.gz",) for i in range(40)], "file string")
+    assert read_archives(names, fresh_dir(spark, "test-archives")).rdd.getNumPartitions() == 40
+
+
 def test_damaged_archive_is_salvaged():
     plain = [_record(i, "http://a", b"<p>hello</p>" * i, None, "2024-01-01T00:00:00Z") for i in range(6)]
     for records in (plain, [(p := zlib.compressobj(wbits=31)).compress(x) + p.flush() for x in plain]):
