@@ -26,8 +26,7 @@ from smogflow.functions import times
 from smogflow.operators import records, windows
 from smogflow.plans import payloads
 from smogflow.session import fresh_dir
-from smogflow.sources import tables
-from smogflow.streaming.sinks import _exists
+from smogflow.sources import folders, tables
 
 READING_COLUMNS = ["partition", "offset", "ts", "day", "city", "aqi"]
 TOTAL_COLUMNS = ["city", "window_start", "window_end", "n", "total"]
@@ -98,7 +97,7 @@ MARKS = "topic string, partition int, offset bigint, run int"
 
 def _newest_marks(spark: SparkSession, path: str) -> tuple[int, list]:
     """Number of the last run whose bookmarks are complete, and those: one row for each topic partition."""
-    if not _exists(spark, path):
+    if not folders.holds_data(spark, path):
         return 0, []
     marks = spark.read.schema(MARKS).parquet(path)
     run = marks.select(F.max("run")).first()[0] or 0
@@ -147,7 +146,7 @@ def run_incremental_totals(spark: SparkSession, records_df: DataFrame, state: st
     deltas = windows.window_totals(records.valid_readings(records_df)).withColumn(
         "day", times.utc_day("window_start")
     )
-    if _exists(spark, table):
+    if folders.holds_data(spark, table):
         stored = spark.read.parquet(table)
         already = stored.where(F.col("last_run") == run).select("day").distinct()
         deltas = deltas.join(already, "day", "left_anti")

@@ -6,8 +6,6 @@ Parquet reader can prune columns and push filters down.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,8 +30,7 @@ _SCHEMAS: dict[str, StructType] = {
 
 def table_path(base: str, name: str) -> str:
     """Location of a landed table under ``base`` (a folder of ``<name>.parquet``)."""
-    direct = os.path.join(base, f"{name}.parquet")
-    return direct if os.path.exists(direct) or "://" in base else os.path.join(base, name)
+    return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -12,11 +12,16 @@ retried write that overwrites its target never adds a second copy.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow import schemas
 from smogflow.functions import codecs
+from smogflow.operators import positions
+from smogflow.sources import folders
 
 PARQUET = "parquet"
 KAFKA = "kafka"
@@ -30,6 +35,35 @@ MEANS_TOPIC = "air-mean-30m"
 TIME_HEADER = "record_time_ms"
 
 
+class Topic(NamedTuple):
+    """A topic that a stream job reads while others may still write it.
+
+    ``location`` is a Parquet folder or, for Kafka, the topic name.  ``options`` go to
+    Spark's reader: ``maxOffsetsPerTrigger`` bounds a micro-batch from Kafka,
+    ``maxFilesPerTrigger`` one from Parquet.  ``positions`` is a table of
+    ``operators.positions.start_positions`` where reading begins; without it that is the
+    earliest record.
+    """
+
+    location: str
+    fmt: str = PARQUET
+    options: Mapping[str, str] = {}
+    positions: str | None = None
+
+
+def stream_topic(spark: SparkSession, source: str | Topic, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records of a topic as a stream; a string names a Parquet folder, which may still be missing."""
+    topic = source if isinstance(source, Topic) else Topic(source)
+    options = dict(topic.options)
+    if topic.fmt == PARQUET:
+        folders.make(spark, topic.location)
+        options["recursiveFileLookup"] = "true"  # folders that appear later must not add a partition column
+        if max_files_per_trigger:
+            options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    records = read_topic(spark, topic.location, topic.fmt, streaming=True, options=options)
+    return positions.from_positions(records, spark.read.parquet(topic.positions)) if topic.positions else records
+
+
 def read_topic(
     spark: SparkSession,
     location: str,
