@@ -103,6 +103,22 @@ def classify_payload(text: Column, parsed: Column) -> Column:
     )
 
 
+def marked_texts(text: str | Column) -> Column:
+    """``text`` in which a string that begins like an object gets a leading NUL, so that it isn't taken for one.
+
+    The reader hands objects and strings over alike where it is asked for text.  In
+    valid JSON a quote before a brace always opens a string.
+    """
+    t = _col(text)
+    marked = F.regexp_replace(t, r'(?<!\\)"(?=\{)', r'"\\u0000')
+    return F.when(t.contains('"{'), marked).otherwise(t)
+
+
+def _number(value: Column) -> Column:
+    """A variant as a double if it is a JSON number, else null."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+
+
 def component_values(components: str | Column) -> Column:
     """``array<struct<pollutant, v>>`` of a payload's components; ``v`` is null unless it is a number.
 
@@ -111,13 +127,39 @@ def component_values(components: str | Column) -> Column:
     members = F.map_entries(_col(components))
     names = F.map_keys(_col(components))
     last = F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+    return F.transform(last, lambda m: F.struct(
+        m["key"].alias("pollutant"), _number(F.from_json(m["value"], "v variant", STRICT_JSON)["v"]).alias("v")))
 
-    def measurement(member: Column) -> Column:
-        v = F.from_json(member["value"], "v variant", STRICT_JSON)["v"]
-        is_number = F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-        return F.struct(member["key"].alias("pollutant"), F.when(is_number, F.try_variant_get(v, "$", "double")).alias("v"))
 
-    return F.transform(last, measurement)
+def daily_outlooks(text: str | Column) -> Column:
+    """``array<struct<days_ahead, avg>>`` from ``outlook.daily`` of a valid payload; both are null for other elements."""
+    t = _col(text)
+    daily = F.from_json(F.when(t.contains('"daily"'), marked_texts(t)), "outlook struct<daily: array<string>>", STRICT_JSON)["outlook"]["daily"]
+
+    def outlook(element: Column) -> Column:
+        found = F.from_json(element, "avg variant, day variant", STRICT_JSON)
+        day = F.when(F.schema_of_variant(found["day"]) == "STRING", F.try_variant_get(found["day"], "$", "string"))
+        ahead = F.when(day.rlike(r"^d[0-9]+\z"), F.substring(day, 2, 1 << 30).try_cast("int"))
+        return F.struct(ahead.alias("days_ahead"), _number(found["avg"]).alias("avg"))
+
+    return F.transform(daily, outlook)
+
+
+def station(text: str | Column) -> Column:
+    """``struct<station_id, city, latitude, longitude>`` of a payload that names a station and its place, else null.
+
+    The id must be a whole number of 64 bits, the name a string, and ``geo`` a list that
+    begins with two numbers.
+    """
+    t = _col(text)
+    found = F.from_json(t, "station_id variant, city struct<name: variant, geo: array<variant>>", STRICT_JSON)
+    number, name, geo = found["station_id"], found["city"]["name"], found["city"]["geo"]
+    whole = F.when(F.schema_of_variant(number) == "BIGINT", F.try_variant_get(number, "$", "long"))
+    place = F.struct(
+        whole.alias("station_id"), F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string")).alias("city"),
+        _number(F.get(geo, F.lit(0))).alias("latitude"), _number(F.get(geo, F.lit(1))).alias("longitude"))
+    complete = F.forall(F.array(*(place[c].isNull() for c in ("station_id", "city", "latitude", "longitude"))), lambda missing: ~missing)
+    return F.when(is_json(t) & complete, place)
 
 
 def envelope_json(body: str | Column) -> tuple[Column, Column]:

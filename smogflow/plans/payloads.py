@@ -85,19 +85,20 @@ def parse_raw(raw: DataFrame, on_error: str = FAIL) -> tuple[DataFrame, DataFram
     return readings, rejects
 
 
-def _raw(spark: SparkSession, base: str) -> DataFrame:
+def raw_records(spark: SparkSession, base: str) -> DataFrame:
+    """The raw topic as text records, each once."""
     return raw_text(records.distinct_records(tables.raw_records(spark, base)))
 
 
 def aqi_per_city(spark: SparkSession, base: str, on_error: str = QUARANTINE) -> DataFrame:
     """Typed readings ``(partition, offset, ts, city, aqi)``, one per valid raw record."""
-    readings, _ = parse_raw(_raw(spark, base), on_error)
+    readings, _ = parse_raw(raw_records(spark, base), on_error)
     return readings.drop("topic")
 
 
 def aqi_per_city_rejects(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine output: raw records that fail validation, with their first reason."""
-    _, rejects = parse_raw(_raw(spark, base), QUARANTINE)
+    _, rejects = parse_raw(raw_records(spark, base), QUARANTINE)
     return rejects
 
 
@@ -107,7 +108,7 @@ def aqi_per_city_fail_mode(spark: SparkSession, base: str) -> DataFrame:
     One row: ``outcome`` is ``completed`` with the number of readings, or
     ``stopped`` with the reason named by the error.
     """
-    readings, _ = parse_raw(_raw(spark, base), FAIL)
+    readings, _ = parse_raw(raw_records(spark, base), FAIL)
     try:
         n = readings.select("city", "aqi").where(F.col("city").isNotNull() | F.col("aqi").isNotNull()).count()
         row = ("completed", n, None, None)
@@ -123,12 +124,12 @@ def aqi_per_city_fail_mode(spark: SparkSession, base: str) -> DataFrame:
 
 def reject_reasons(spark: SparkSession, base: str) -> DataFrame:
     """Every raw record with its first failing reason, null when valid."""
-    return classify(_raw(spark, base)).select("partition", "offset", "reject_reason")
+    return classify(raw_records(spark, base)).select("partition", "offset", "reject_reason")
 
 
 def reject_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rejected raw records per UTC day and reason."""
-    c = _split(classify(_raw(spark, base)), F.col("reject_reason").isNotNull(), ["ts", "reject_reason"])
+    c = _split(classify(raw_records(spark, base)), F.col("reject_reason").isNotNull(), ["ts", "reject_reason"])
     return c.groupBy(times.utc_day("ts").alias("day"), "reject_reason").agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -136,15 +137,9 @@ def reject_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def payload_member_counts(spark: SparkSession, base: str) -> DataFrame:
     """How many raw payloads that are JSON objects carry each top-level member name."""
-    raw = _raw(spark, base)
-    keys = F.json_object_keys("payload")
-    strict = F.from_json("payload", f"_x string, _corrupt_record string", payload.STRICT_JSON)
-    objects = raw.select(
-        F.when(keys.isNotNull() & strict.isNotNull() & strict["_corrupt_record"].isNull(), F.array_distinct(keys)).alias("members")
-    )
-    return objects.select(F.explode("members").alias("member")).groupBy("member").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    valid = F.when(payload.is_json("payload"), F.array_distinct(F.json_object_keys("payload")))
+    members = raw_records(spark, base).select(F.explode(valid).alias("member"))
+    return members.groupBy("member").agg(F.count(F.lit(1)).alias("records"))
 
 
 def city_name_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +148,7 @@ def city_name_variants(spark: SparkSession, base: str) -> DataFrame:
     Readings are first reduced to one row per exact spelling; only those
     small rows are grouped by the folded name.
     """
-    readings, _ = parse_raw(_raw(spark, base), QUARANTINE)
+    readings, _ = parse_raw(raw_records(spark, base), QUARANTINE)
     spellings = readings.groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
     keyed = spellings.withColumn("variant_key", text.fold_city_name("city"))
     groups = keyed.groupBy("variant_key").agg(F.count(F.lit(1)).alias("_spellings"))
@@ -163,18 +158,22 @@ def city_name_variants(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def pollutant_daily_means(spark: SparkSession, base: str) -> DataFrame:
-    """Mean and peak of each pollutant per city and UTC day, from the payloads' ``components``.
+def measurements(raw: DataFrame) -> DataFrame:
+    """``ts, city, pollutant, v`` of every component that is an object with a number ``v``.
 
-    A component counts when it is an object with a number ``v``; whether the
-    payload has a usable AQI does not matter.
+    Whether the payload has a usable AQI does not matter.
     """
-    parsed = _raw(spark, base).select(
-        "ts", payload.is_json("payload").alias("_ok"), F.from_json("payload", payload.COMPONENTS_SCHEMA, payload.STRICT_JSON).alias("_json")
-    )
+    parsed = raw.select(
+        "ts", payload.is_json("payload").alias("_ok"),
+        F.from_json(payload.marked_texts("payload"), payload.COMPONENTS_SCHEMA, payload.STRICT_JSON).alias("_json"))
     values = F.when(F.col("_ok") & F.col("_json.city.name").isNotNull(), payload.component_values("_json.components"))
-    measured = parsed.select("ts", F.col("_json.city.name").alias("city"), F.inline(values))
-    return measured.where("v IS NOT NULL").groupBy("city", times.utc_day("ts").alias("day"), "pollutant").agg(
+    city = F.ltrim("_json.city.name", F.lit("\0"))  # the mark of a name that begins like an object
+    return parsed.select("ts", city.alias("city"), F.inline(values)).where("v IS NOT NULL")
+
+
+def pollutant_daily_means(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and peak of each pollutant per city and UTC day, from the payloads' ``components``."""
+    return measurements(raw_records(spark, base)).groupBy("city", times.utc_day("ts").alias("day"), "pollutant").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean_value"), F.max("v").alias("max_value")
     )
 
@@ -208,7 +207,7 @@ def readings_topic(readings: DataFrame) -> DataFrame:
 
 def encode_readings(spark: SparkSession, base: str) -> DataFrame:
     """Each valid raw reading encoded as a readings-topic record."""
-    readings, _ = parse_raw(_raw(spark, base), QUARANTINE)
+    readings, _ = parse_raw(raw_records(spark, base), QUARANTINE)
     return readings_topic(readings).select("partition", "offset", "key", "value", "timestamp")
 
 

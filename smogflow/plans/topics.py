@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogflow.functions import times
+from smogflow.operators import positions, records
+from smogflow.session import fresh_dir
 from smogflow.sources import tables
 
 TOPIC_TABLES = (tables.RAW_RECORDS, tables.CITY_READINGS, tables.WINDOW_MEANS)
@@ -93,3 +96,17 @@ def raw_topic_lag(spark: SparkSession, base: str) -> DataFrame:
     return totals.join(p95, "partition", "left").select(
         "partition", "records", "unlogged", "min_lag_ms", "mean_lag_ms", "p95_lag_ms", "max_lag_ms"
     )
+
+
+def read_topics_from_time(spark: SparkSession, base: str, start: dt.datetime = dt.datetime(2025, 6, 20)) -> DataFrame:
+    """The records of all three topics from ``start`` (UTC) on, partition by partition.
+
+    Where reading begins is also written as a table, which the stream jobs take as the
+    ``positions`` of their topic.
+    """
+    found = []
+    for name in TOPIC_TABLES:
+        topic, place = tables.read_table(spark, base, name), fresh_dir(spark, f"positions-{name}") + "/first"
+        positions.start_positions(topic, start).write.parquet(place)
+        found.append(records.distinct_records(positions.from_positions(topic, spark.read.parquet(place))))
+    return found[0].unionByName(found[1]).unionByName(found[2])
