@@ -7,34 +7,37 @@ whose mark is found in several places go on.  A stretch that equals an earlier o
 whole is a repeat; among the others, which lie at the ends of repeats, the windows are
 compared one by one.  Together they reach both ways, word by word, to the ends of every
 repeated passage that is long enough.  The first copy stays and later ones go.
+
+Hashes are compared range by range.  What a task's documents repeat among themselves is
+settled before they are sent, so a range gets a common passage once from each batch of
+documents, however many have it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from hashlib import blake2b
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogflow.llm.storage import lookup, settle, table
+from smogflow.llm.storage import settle, table
+from smogflow.llm.words import word_hashes
 
 LEAST_WORDS = 50  # shorter repeats, such as headings and licence lines, stay
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_MOST_WORDS_HELD = 500_000
+_DOCS_PER_RANGE = 4096  # sets the number of ranges, so that a task's share stays the same at every size
+_HELD = 500_000  # stretches or windows that a task compares before it sends them
 _WORD = re.compile(rb"\S+\s*")
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _MOST_WORDS_HELD:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
+_KINDS = {"docs": "<i8", "first": "<u4", "last": "<u4", "contents": "<u8", "marks": "<u8", "shared": "<u8"}
+_PACKED = pa.schema([("part", pa.int32())] + [(name, pa.binary()) for name in _KINDS])
+_PACKED_SQL = "part int, " + ", ".join(f"{name} binary" for name in _KINDS)
+_FOUND = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("repeats", pa.bool_())])
+_FOUND_SQL = "doc_id long, first int, last int, repeats boolean"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -47,17 +50,15 @@ class Passages:
     """Hashes of any run of words of a text; equal runs have equal hashes."""
 
     def __init__(self) -> None:
-        self.words = _WordHashes()
         self.up, self.down = _powers(_BASE, 1024), _powers(_INVERSE, 1024)
 
     def read(self, text: str | None) -> int:
         """Take up a text and return its number of words, which end at ASCII white space."""
-        words = (text or "").encode().split()
+        words = word_hashes((text or "").encode(), fold=False)
         if len(words) > len(self.up):
             self.up, self.down = _powers(_BASE, 2 * len(words)), _powers(_INVERSE, 2 * len(words))
-        own = np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words))
         self.sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(own * self.up[: len(words)], out=self.sums[1:])
+        np.cumsum(words * self.up[: len(words)], out=self.sums[1:])
         return len(words)
 
     def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -67,8 +68,33 @@ class Passages:
         return mixed ^ (mixed >> np.uint64(32))
 
 
+class Stretches(NamedTuple):
+    """Windows in a row: their document, the first words of the first and last one, and hashes of all words and of the mark.
+
+    Mark 0 stands for one that is known to be in several places.
+    """
+
+    docs: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    contents: np.ndarray
+    marks: np.ndarray
+
+    def at(self, chosen: np.ndarray) -> Stretches:
+        return Stretches(*(x[chosen] for x in self))
+
+    def originals(self) -> tuple[Stretches, Stretches]:
+        """The first stretch of each content, and the later ones."""
+        own = self.at(np.lexsort((self.first, self.docs, self.contents)))
+        new = np.append(True, own.contents[1:] != own.contents[:-1])[: len(own.docs)]
+        source = np.flatnonzero(new)[np.cumsum(new) - 1]
+        # A document that comes twice is no repeat of itself.
+        later = (own.docs != own.docs[source]) | (own.first != own.first[source])
+        return own.at(new), own.at(later)
+
+
 def stretches(passages: Passages, words: int, least: int) -> tuple[np.ndarray, ...]:
-    """``mark, content, first, last`` of each stretch, with its first and last window's first word."""
+    """``first, last, content, mark`` of each stretch of a text."""
     size = max(1, least // 6)
     at = np.arange(words - size + 1)
     marks = passages.hashes(at, at + size)
@@ -81,64 +107,112 @@ def stretches(passages: Passages, words: int, least: int) -> tuple[np.ndarray, .
     place = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))
     last = np.concatenate((first[1:] - 1, [len(place) - 1]))
-    return marks[place[first]].view(np.int64), passages.hashes(first, last + least).view(np.int64), first, last
+    return first, last, passages.hashes(first, last + least), marks[place[first]]
+
+
+def _several(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    _, at, times = np.unique(values, return_inverse=True, return_counts=True)
+    return times[at] > 1
+
+
+def _packed(own: Stretches, parts: np.ndarray, shared: np.ndarray, shared_parts: np.ndarray) -> pa.Table:
+    """A row for each part, with its stretches and its marks that are known to be shared."""
+    order, shared_order = np.argsort(parts, kind="stable"), np.argsort(shared_parts, kind="stable")
+    own, parts, shared, shared_parts = own.at(order), parts[order], shared[shared_order], shared_parts[shared_order]
+    names = np.union1d(parts, shared_parts)
+    edges = [np.searchsorted(x, names, side) for x in (parts, shared_parts) for side in ("left", "right")]
+    columns = [names.astype(np.int32)] + [
+        [x[a:b].astype(kind).tobytes() for a, b in zip(*edges[:2])] for x, kind in zip(own, _KINDS.values())
+    ] + [[shared[a:b].tobytes() for a, b in zip(*edges[2:])]]
+    return pa.table([pa.array(x, f.type) for x, f in zip(columns, _PACKED)], schema=_PACKED)
 
 
-def _batches(found: Iterator[tuple[int, tuple[np.ndarray, ...]]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``doc_id`` and the columns found for it, some ten thousands at a time."""
+def _dealt(found: Iterator[tuple[int, tuple[np.ndarray, ...]]], ranges: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of a task's documents, dealt to the range of their mark.
+
+    Those whose mark several others of the batch have need no further count and are dealt
+    by content, so that a common mark doesn't fill its range; the range is told of it.
+    Parts below 0 hold what is known to be a repeat.
+    """
+    shift = np.uint64(65 - ranges.bit_length())
+
+    def sent(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        own, later = Stretches(*map(np.concatenate, zip(*held))).originals()
+        known = _several(own.marks)
+        shared = np.unique(own.marks[known])
+        parts = (np.where(known, own.contents, own.marks) >> shift).astype(np.int64)
+        own.marks[known] = 0
+        yield from _packed(own, parts, shared, (shared >> shift).astype(np.int64)).to_batches()
+        if len(later.docs):
+            bare = later._replace(contents=later.contents[:0], marks=later.marks[:0])
+            columns = [[-1 - int(later.docs[0]) % (1 << 30)], *([x.astype(kind).tobytes()] for x, kind in zip(bare, _KINDS.values())), [b""]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, _PACKED)], schema=_PACKED)
+
     held, rows = [], 0
     for doc_id, columns in found:
         held.append((np.full(len(columns[0]), doc_id, np.int64), *columns))
         rows += len(columns[0])
-        if rows > 50_000:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=["doc_id", *names])
+        if rows > _HELD:
+            yield from sent(held)
             held, rows = [], 0
     if held:
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names=["doc_id", *names])
+        yield from sent(held)
 
 
-def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id, runs`` for documents with later copies: an array of the first and last word of each."""
+def _compared(rows: pa.Table) -> pa.Table:
+    """The repeats among the stretches of a part, and originals whose mark others have."""
+    columns = [np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in _KINDS.items()]
+    own, shared = Stretches(*columns[:-1]), columns[-1]
+    if rows["part"][0].as_py() >= 0:
+        own, later = own.originals()
+        own = own.at((own.marks == 0) | _several(own.marks) | np.isin(own.marks, shared))
+    else:
+        own, later = own._replace(docs=own.docs[:0], first=own.first[:0], last=own.last[:0]), own
+    both = [np.concatenate(x) for x in zip(later[:3], own[:3])]
+    both.append(np.arange(len(both[0])) < len(later.docs))
+    return pa.table([pa.array(x.astype(f.type.to_pandas_dtype())) for x, f in zip(both, _FOUND)], schema=_FOUND)
 
-    def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages()
-        texts = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))
-        sizes = ((doc_id, passages.read(text.as_py())) for doc_id, text in texts)
-        yield from _batches(((doc_id, stretches(passages, n, least)) for doc_id, n in sizes if n >= least), ["mark", "content", "first", "last"])
 
-    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages()
+def _compare(texts: DataFrame, found: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], ranges: int) -> DataFrame:
+    dealt = texts.mapInArrow(lambda batches: _dealt(found(batches), ranges), _PACKED_SQL)
+    return dealt.groupBy("part").applyInArrow(_compared, _FOUND_SQL)
 
-        def found() -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-            for batch in batches:
-                for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"].to_pylist()):
-                    passages.read(text.as_py())
-                    first = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places])
-                    yield doc_id, (passages.hashes(first, first + least).view(np.int64), first)
 
-        yield from _batches(found(), ["content", "first"])
+def repeated_passages(docs: DataFrame, by_document: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+    """``doc_id, runs`` for documents with repeats: an array of the first and last word of each.
 
-    def several(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    ``by_document`` has the rows of ``docs``, partitioned by doc_id.
+    """
 
-    def later(rows: DataFrame, originals: DataFrame) -> DataFrame:
-        return lookup(rows, originals, ["content"], F.col("doc_id")).where(F.struct("doc_id", "first") > F.struct("original.doc_id", "original.first"))
+    def all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        passages = Passages()
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                words = passages.read(text.as_py())
+                if words >= least:
+                    yield doc_id, stretches(passages, words, least)
 
-    texts = docs.select("doc_id", "text")
-    marked = settle(texts.mapInArrow(all_stretches, "doc_id long, mark long, content long, first long, last long"), "passage-marks")
-    near = settle(lookup(marked, several(marked, "mark"), ["mark"], F.col("doc_id")), "passage-stretches")
-    originals = near.groupBy("content").agg(F.min(F.struct("doc_id", "first", "last", "mark")).alias("original"), F.count("*").alias("n"))
-    originals = settle(originals, "passage-originals")
-    whole = later(near, originals.where("n > 1").drop("n")).select("doc_id", "first", (F.col("last") + least - 1).alias("last"))
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        passages = Passages()
+        for batch in batches:
+            for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"], batch["_places"].to_pylist()):
+                if places:
+                    passages.read(text.as_py())
+                    first = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in places])
+                    content = passages.hashes(first, first + least)
+                    yield doc_id, (first, first, content, content.copy())
 
+    ranges = 1 << max(2, (docs.count() // _DOCS_PER_RANGE).bit_length())
+    found = settle(_compare(docs.select("doc_id", "text"), all_stretches, ranges), "passage-stretches")
     # The earliest copy of any window lies in a stretch without an earlier equal.
-    heads = originals.select("original.*")
-    places = lookup(heads, several(heads, "mark"), ["mark"], F.col("doc_id")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("places"))
-    single = texts.join(settle(places, "passage-places"), "doc_id").select("doc_id", "text", "places")
-    single = settle(single.mapInArrow(single_windows, "doc_id long, content long, first long"), "passage-windows")
-    firsts = single.groupBy("content").agg(F.min(F.struct("doc_id", "first")).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    parts = later(single, firsts).select("doc_id", "first", (F.col("first") + least - 1).alias("last"))
-    return whole.union(parts).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    places = found.where("NOT repeats").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first", "last")).alias("_places"))
+    # All columns are kept and no row is filtered, so that Spark deals the texts once for this join and the caller's.
+    text = F.when(F.col("_places").isNotNull(), F.col("text")).alias("text")
+    columns = [text if c == "text" else F.col(f"`{c}`") for c in by_document.columns]
+    single = by_document.join(places.hint("merge"), F.col("doc_id") == F.col("_id"), "left").select(*columns, "_places")
+    repeats = found.where("repeats").union(_compare(single, single_windows, ranges).where("repeats"))
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("first", (F.col("last") + least - 1).alias("last"))).alias("runs"))
 
 
 def without_words(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
@@ -174,7 +248,9 @@ def drop_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     A null text stays null, and a document that only repeats others ends up empty.
     """
     names = [c for c in docs.columns if c != "lines_removed"]
-    rows = docs.select(*[f"`{c}`" for c in names]).join(repeated_passages(docs, least).withColumnRenamed("runs", "_runs"), "doc_id", "left")
+    by_document = docs.select(*[f"`{c}`" for c in names]).repartition("doc_id")
+    runs = repeated_passages(docs, by_document, least).withColumnRenamed("runs", "_runs")
+    rows = by_document.join(runs, "doc_id", "left")
     schema = docs.select(*[f"`{c}`" for c in names]).schema.add("lines_removed", "integer")
     at = names.index("text")
 

@@ -58,7 +58,8 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 _RNG = np.random.Generator(np.random.PCG64(20_240_229))
 _CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
+_FOLDED = _CODES.copy()
+_FOLDED[65:91] = _CODES[97:123]  # A-Z count as a-z
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE, _STEP = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
@@ -74,8 +75,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _STEP ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word, A-Z taken as a-z."""
+def word_hashes(text: bytes, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of every word, A-Z taken as a-z unless ``fold`` is false."""
     data = np.frombuffer(text, np.uint8)
     inside = np.concatenate(([False], ~_SPACE.take(data), [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -83,7 +84,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     # Sums of code * base^position, brought back to position 0 by the inverse power.
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES.take(data) * _power_table(len(data)), dtype=np.uint64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((_FOLDED if fold else _CODES).take(data) * _power_table(len(data)), dtype=np.uint64)))
     return _mix((sums[ends] - sums[starts]) * _inverse_table(len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
