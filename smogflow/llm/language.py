@@ -12,7 +12,6 @@ the words it has met.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import sys
@@ -28,15 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogflow.llm.storage import table
+from smogflow.llm.words import kept
 
 UNKNOWN = "und"
 TRAINING_TEXTS = 2000  # for each language, about; the model is fitted on a sample of this size
-_RUN = 24  # longer words are scored in runs of so many characters, so that products don't underflow
+_BLOCK = 8  # characters after which products are scaled back, so that they don't underflow
 _START = "▁"
-_RARE = 1e-10  # probability of a character that is no piece
 _SMOOTHING = 0.1
 _KEPT_WORDS = 600_000
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # and number signs, such as ½
 _MARKS = b".,;:!?\"()[]|"
 _BLANKS = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
@@ -46,17 +45,25 @@ def _words(text: str) -> list[str]:
     return text.lower().encode().translate(_BLANKS).decode().split()
 
 
-def _runs(word: str) -> list[str]:
-    word = _START + word
-    return [word[i : i + _RUN] for i in range(0, len(word), _RUN)]
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
 
 
-@functools.lru_cache(maxsize=2)
-def _vocabulary(path: str) -> tuple[sentencepiece.SentencePieceProcessor, dict[str, int]]:
-    """The public pieces that can stand in a word, with their ids."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = {model.id_to_piece(i): i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))}
-    return model, {p: i for p, i in pieces.items() if _START not in p[1:]}
+class _Vocabulary(NamedTuple):
+    """The public pieces that can stand in a word, with their ids, and those of the 256 bytes."""
+
+    model: sentencepiece.SentencePieceProcessor
+    pieces: dict[str, int]
+    bytes: list[int]
+
+
+def _vocabulary(path: str) -> _Vocabulary:
+    def read() -> _Vocabulary:
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = {model.id_to_piece(i): i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))}
+        return _Vocabulary(model, {p: i for p, i in pieces.items() if _START not in p[1:]}, [model.piece_to_id(f"<0x{i:02X}>") for i in range(256)])
+
+    return kept(("pieces", path), read)
 
 
 class _Tree(NamedTuple):
@@ -66,11 +73,16 @@ class _Tree(NamedTuple):
     column: np.ndarray  # column of each code point in ``step``
     step: np.ndarray  # node reached from a node by a further letter
     piece: np.ndarray  # piece that ends at each node, or -1
+    longest: int
+    bytes: list[int]
 
 
-@functools.lru_cache(maxsize=2)
 def _tree(path: str) -> _Tree:
-    _, pieces = _vocabulary(path)
+    return kept(("letter tree", path), lambda: _grown(_vocabulary(path)))
+
+
+def _grown(vocabulary: _Vocabulary) -> _Tree:
+    pieces = vocabulary.pieces
     nodes = {start: i for i, start in enumerate(sorted({p[:end] for p in pieces for end in range(1, len(p) + 1)}), 1)}
     columns = {letter: i for i, letter in enumerate(sorted({x for p in pieces for x in p[1:]}), 1)}
     first, column = (np.zeros(sys.maxunicode + 1, np.int32) for _ in range(2))
@@ -84,7 +96,7 @@ def _tree(path: str) -> _Tree:
             first[ord(start)] = i
         else:
             step[nodes[start[:-1]], columns[start[-1]]] = i
-    return _Tree(first, column, step, piece)
+    return _Tree(first, column, step, piece, max(map(len, pieces)), vocabulary.bytes)
 
 
 class _Numbers(dict):
@@ -96,7 +108,10 @@ class _Numbers(dict):
 
 
 class LanguageModel:
-    """Piece probabilities of each language: a row of ``probabilities`` for each piece, the last for unknown characters."""
+    """Piece probabilities of each language: a row of ``probabilities`` for each piece.
+
+    A character without a piece of its own is spelled by the pieces of its bytes.
+    """
 
     def __init__(self, languages: list[str], probabilities: np.ndarray, vocabulary: str) -> None:
         self.languages, self.probabilities, self.vocabulary = languages, probabilities, vocabulary
@@ -108,32 +123,56 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language, over all its segmentations."""
-        tree, unknown = _tree(self.vocabulary), len(self.probabilities) - 1
-        runs = [(r, k) for k, word in enumerate(words) for r in _runs(word)]
+        tree, texts = _tree(self.vocabulary), [_START + word for word in words]
         out = np.zeros((len(words), len(self.languages)))
-        for size, same in groupby(sorted(runs, key=lambda x: len(x[0])), key=lambda x: len(x[0])):
-            texts, owners = zip(*same)
-            letters = np.ascontiguousarray(np.array(texts, f"U{size}").view(np.uint32).reshape(-1, size).T)
-            columns = tree.column.take(letters)
-            forward = np.zeros((size + 1, len(texts), len(self.languages)))
-            forward[0] = 1
-            for start in range(size):
-                node = tree.first.take(letters[start])
-                piece = tree.piece.take(node)
-                forward[start + 1] += forward[start] * self.probabilities.take(np.where(piece >= 0, piece, unknown), axis=0)
-                alive = np.flatnonzero(node)  # the words where a longer piece may begin here
-                node = node.take(alive)
-                for stop in range(start + 2, size + 1):
-                    node = tree.step[node, columns[stop - 1].take(alive)]
+
+        def width(k: int) -> int:  # few words are long, so those of similar length go together
+            return len(texts[k]) if len(texts[k]) <= 32 else 1 << (len(texts[k]) - 1).bit_length()
+
+        for size, same in groupby(sorted(range(len(texts)), key=width), key=width):
+            owners = list(same)
+            out[owners] = self._forward([texts[k] for k in owners], size, tree)
+        return out
+
+    def _spelled(self, letters: np.ndarray, tree: _Tree) -> np.ndarray:
+        codes = (chr(x).encode("utf-8", "surrogatepass") for x in letters)
+        return np.array([self.probabilities[[tree.bytes[b] for b in code]].prod(axis=0) for code in codes])
+
+    def _forward(self, texts: list[str], size: int, tree: _Tree) -> np.ndarray:
+        """Log-likelihoods of texts of up to ``size`` characters."""
+        letters = np.ascontiguousarray(np.array(texts, f"U{size}").view(np.uint32).reshape(-1, size).T)
+        columns, first = tree.column.take(letters), tree.first.take(letters)
+        single, chances = tree.piece.take(first), self.probabilities
+        missing = single < 0
+        if missing.any():
+            new, at = np.unique(letters[missing], return_inverse=True)
+            single[missing] = len(chances) + at
+            chances = np.concatenate((chances, self._spelled(new, tree)))
+        ends = np.fromiter(map(len, texts), np.int64, len(texts))
+        out, scale = (np.zeros((len(texts), len(self.languages))) for _ in range(2))
+        forward = np.zeros((min(size, _BLOCK + tree.longest) + 1, *out.shape))  # from the block's start on
+        forward[0] = 1
+        for base in range(0, size, _BLOCK):
+            for start in range(min(_BLOCK, size - base)):
+                forward[start + 1] += forward[start] * chances.take(single[base + start], axis=0)
+                alive = np.flatnonzero(first[base + start])  # the words where a longer piece may begin here
+                node = first[base + start].take(alive)
+                for stop in range(start + 2, size - base + 1):
+                    node = tree.step[node, columns[base + stop - 1].take(alive)]
                     on = np.flatnonzero(node)
                     if not len(on):
                         break
                     alive, node = alive.take(on), node.take(on)
                     piece = tree.piece.take(node)
-                    ends = np.flatnonzero(piece >= 0)
-                    rows = alive.take(ends)
-                    forward[stop, rows] += forward[start].take(rows, axis=0) * self.probabilities.take(piece.take(ends), axis=0)
-            np.add.at(out, list(owners), np.log(forward[-1]))
+                    whole = np.flatnonzero(piece >= 0)
+                    rows = alive.take(whole)
+                    forward[stop, rows] += forward[start].take(rows, axis=0) * chances.take(piece.take(whole), axis=0)
+            done = np.flatnonzero((ends > base) & (ends <= base + _BLOCK))
+            out[done] = scale[done] + np.log(forward[ends[done] - base, done])
+            if base + _BLOCK < size:
+                rest = forward[_BLOCK:] / forward[_BLOCK]
+                scale += np.log(forward[_BLOCK])
+                forward[: len(rest)], forward[len(rest) :] = rest, 0
         return out
 
     def numbers(self, words: list[str]) -> np.ndarray:
@@ -150,7 +189,7 @@ class LanguageModel:
         """Language and its probability for each text; ``und`` and 0 for null or a text without letters."""
         if len(self.kept) > _KEPT_WORDS:  # the store starts anew
             self.kept, self.table = _Numbers(), self.table[:0]
-        found = [self.numbers(_words(t)) if t and _LETTER.search(t) else None for t in texts]
+        found = [self.numbers(_words(t)) if t and _has_letter(t) else None for t in texts]
         self.learn()
         out = []
         for words in found:
@@ -168,15 +207,16 @@ def train(labelled: DataFrame, vocabulary: str, sample: int = TRAINING_TEXTS) ->
     """Fit piece probabilities on ``doc_id, text, lang``; rows without text or lang are left out.
 
     About ``sample`` texts of each language are used, chosen by a hash, or all if there
-    are fewer.  Without any labelled text the model knows no language.
+    are fewer.  Without any labelled text the model knows no language.  The table of
+    languages, one row each, is sent to every task.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.join(sizes, "lang").where(share < sample / F.col("texts")).select("lang", "text")
+    chosen = labelled.join(F.broadcast(sizes), "lang").where(share < sample / F.col("texts")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, _ = _vocabulary(vocabulary)
+        model = _vocabulary(vocabulary).model
         found: dict[str, Counter] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
@@ -188,13 +228,13 @@ def train(labelled: DataFrame, vocabulary: str, sample: int = TRAINING_TEXTS) ->
     # At most one row for each piece of the vocabulary and language reaches the driver.
     counts = chosen.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
-    model, pieces = _vocabulary(vocabulary)
-    table_ = np.zeros((model.vocab_size() + 1, len(languages)))
-    table_[sorted(pieces.values())] = _SMOOTHING
-    inside = counts[counts["piece"].isin(set(pieces.values()))]
+    model, pieces, spelled = _vocabulary(vocabulary)
+    usable = sorted({*pieces.values(), *spelled})
+    table_ = np.zeros((model.vocab_size(), len(languages)))
+    table_[usable] = _SMOOTHING
+    inside = counts[counts["piece"].isin(usable)]
     np.add.at(table_, (inside["piece"].to_numpy(), inside["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int)), inside["n"].to_numpy())
     table_ /= table_.sum(axis=0)
-    table_[-1] = _RARE
     return LanguageModel(languages, table_, vocabulary)
 
 

@@ -6,11 +6,26 @@ White space is the six ASCII characters; everything else belongs to a word.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable, Hashable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+_store: dict[Hashable, Any] = {}
+
+
+def kept(name: Hashable, make: Callable[[], Any]) -> Any:
+    """A store of this process, kept from task to task until another one is asked for.
+
+    Python workers live on from job to job, so each holds one store at a time.
+    """
+    if name not in _store:
+        _store.clear()
+        _store[name] = make()
+    return _store[name]
+
 
 class WordEncoder(dict):
     """Token ids of whole texts, as bytes of little-endian unsigned 32-bit numbers.
@@ -38,17 +53,18 @@ class WordEncoder(dict):
     def encode(self, text: bytes) -> bytes:
         if len(self) > self.limit:
             self.clear()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        # The marks of the vocabulary, such as <|endoftext|>, count in lower case only.
+        words = [w if b"<|" in w else w.lower() for w in text.split()] if b"<|" in text else text.lower().split()
+        return b"".join(map(self.__getitem__, words))
 
 
 def _pack(ids) -> bytes:
     return np.fromiter(ids, "<u4").tobytes()
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    return WordEncoder(path)
+    """The encoder of this Python worker."""
+    return kept(("token ids", path), lambda: WordEncoder(path))
 
 
 def utf8(column: pa.Array) -> list[bytes]:

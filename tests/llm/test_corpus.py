@@ -46,9 +46,12 @@ def test_languages_are_told_apart(spark, tokenizers):
     german = ["die Katze sitzt auf der Matte und schaut den Vogel an", "wir gingen heute morgen mit unseren Freunden auf den Markt"]
     rows = [(i, text, lang) for i, (text, lang) in enumerate([(t, "en") for t in english] + [(t, "de") for t in german])]
     model = train(spark.createDataFrame(rows + [(9, None, "en"), (10, "x", None)], "doc_id long, text string, lang string"), f"{tokenizers}/piece_bpe_32k.model")
-    asked = [(1, "the friends looked at the market"), (2, "die Freunde schauen auf den Markt"), (3, None), (4, "12 + 3 = ?"), (5, ""), (6, "the " * 50_000)]
-    found = {r.doc_id: r for r in identify(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert [found[i].lang_pred for i in range(1, 7)] == ["en", "de", "und", "und", "und", "en"]
+    asked = [(1, "the friends looked at the market"), (2, "die Freunde schauen auf den Markt"), (3, None), (4, "12 + 3 = ?"), (5, ""), (6, "the " * 50_000), (7, "½ ² ①")]
+    docs = spark.createDataFrame([(*r, "old") for r in asked + asked[:1]], "doc_id long, text string, lang_pred string")
+    rows = identify(docs, model).collect()
+    found = {r.doc_id: r for r in rows}
+    assert [found[i].lang_pred for i in range(1, 8)] == ["en", "de", "und", "und", "und", "en", "und"] and len(rows) == 8
+    assert identify(docs.limit(0), model).count() == 0
     assert all(0 <= r.score <= 1 for r in found.values())
 
 

@@ -14,7 +14,7 @@ from smogflow.llm.records import frame, read_index, read_records, unframe, write
 from smogflow.session import fresh_dir
 
 ODD_TEXTS = [
-    (1, "Don't STOP, it's 12.5% of İstanbul é ΣΑΣ \x1c \x85 a,b. <|endoftext|>ab ..."), (2, None), (3, ""), (4, " \n\t "),
+    (1, "Don't STOP, it's 12.5% of İstanbul é ΣΑΣ \x1c \x85 a,b. <|endoftext|>ab ... <|ENDOFTEXT|> X<|EndOfText|>Y Z<|startoftext|>"), (2, None), (3, ""), (4, " \n\t "),
     (5, "The river, the River.\n" * 900), (6, "same text"), (7, "same text"), (-8, "x" * 5000), (9, "naïve café, déjà-vu!"),
 ]
 
