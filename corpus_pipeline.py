@@ -1,7 +1,9 @@
 """From a raw document corpus to packed training sequences, in five stages.
 
 Each stage gets what the one before kept.  All but the last return the columns of the
-document table: ``doc_id, text, lang, source, n_chars``.
+document table: ``doc_id, text, lang, source, n_chars``.  A null or empty text has no
+language, so the first stage drops it; later stages take a null text for an empty one.
+Without documents, every stage gives an empty table.
 """
 
 from __future__ import annotations
@@ -21,8 +23,14 @@ LEAST_CERTAIN = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and set ``lang`` to the one found."""
-    found = identify(docs, train(docs, default_vocabulary()))
+    """Drop documents without a recognisable language, and set ``lang`` to the one found.
+
+    Where no document has a ``lang`` to learn from, none can be judged and all stay.
+    """
+    model = train(docs, default_vocabulary())
+    if not model.languages:
+        return docs
+    found = identify(docs, model)
     known = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_CERTAIN))
     return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
