@@ -60,18 +60,21 @@ def components(edges: DataFrame) -> DataFrame:
     ones, on its smallest neighbour, until every part is a star.  The rounds grow with
     the logarithm of the longest path.  Nodes without links are not listed.
     """
-    def smallest(links: DataFrame) -> DataFrame:
-        least = links.groupBy("a").agg(F.min("b").alias("_b")).select("a", F.least("a", "_b").alias("least"))
-        return lookup(links, least, ["a"], F.col("b"))
+    def smallest(links: DataFrame, many: int) -> DataFrame:
+        """Each link with the smallest neighbour of ``a``; nodes with ``many`` links or more don't go through a shuffle."""
+        least = links.groupBy("a").agg(F.min("b").alias("_b"), F.count("*").alias("_n")).select("a", F.least("a", "_b").alias("least"), "_n")
+        hubs = F.broadcast(least.where(F.col("_n") >= many).drop("_n"))
+        others = links.join(hubs, "a", "left_anti").join(least.where(F.col("_n") < many).drop("_n"), "a")
+        return links.join(hubs, "a").unionByName(others)
 
     links, before = settle(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"), None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = state
+        before, many = state, 1 + state[0] // 100  # so few nodes, 200 at most, have so many of the links
         both = links.union(links.select("b", "a"))
-        large = smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = smallest(settle(large.distinct(), "large-stars"))
+        large = smallest(both, many).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = smallest(settle(large.distinct(), "large-stars"), many)
         ends = F.explode(F.array("a", "b")).alias("a")
         links = settle(small.select(ends, F.col("least").alias("b")).where("a <> b").distinct(), "links")
