@@ -11,7 +11,7 @@ a wordy advert among links goes.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import takewhile
@@ -32,6 +32,7 @@ HIDDEN_TAGS = frozenset("head script style template noscript iframe object svg c
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that may follow an unclosed one of the same kind, which they end.
 _ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article aside body div dl fieldset footer form header html main nav ol section table td th ul".split())
 
 # Weights of the classifier: above 0 speaks for content.
@@ -48,8 +49,15 @@ BOILERPLATE_NAMES = frozenset(
     "subscribe subscription taboola tags toolbar widget widgets".split())
 # What follows these in a name is what the element has, lacks or is about, not what it is.
 _ABOUT = frozenset("category has have no non not tag topic with without".split())
+# Such names always tell of comments. Another name says nothing certain if it has a word that is
+# neither in the lists above nor about layout: a popup-store-story is a story.
+_COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+_LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box btn button buttons card container entries group icon inner item items left link links list message "
+    "outer overlay panel posts right row section slot stories title top unit wrap wrapper".split())
 NAME_WEIGHT, BOILERPLATE_WEIGHT = 2.5, -12.0
 LINK_WEIGHT = -4.0  # times the share of the text that is links
+OWN_LINK_WEIGHT = -2.0  # within the page's article, where sources may be listed
 WORD_WEIGHT, MOST_WORDS = 0.08, 40
 BASE_WEIGHT = -1.2
 NEIGHBOUR, SIBLING = 1.5, 1.0  # smoothness, divided by one plus the distance in the tree
@@ -73,12 +81,19 @@ class Block(NamedTuple):
     linked: int  # characters in links
     element: Element
     against: int = 0  # elements around it whose names speak for boilerplate
+    own: bool = False  # whether it lies in the page's article
+    run: int = 0  # words of its like: elements of the same kind in the same place, on pages that mark no article
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
+def _names(attributes: dict[str, str | None]) -> list[set[str]]:
     text = " ".join(attributes.get(k) or "" for k in ("class", "id"))
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", text).lower().split()
-    return {word for name in names for word in takewhile(lambda w: w not in _ABOUT, _NAME.findall(name))}
+    return [set(takewhile(lambda w: w not in _ABOUT, _NAME.findall(name))) for name in names]
+
+
+def _is_certain(name: set[str]) -> bool:
+    """Whether a name with a boilerplate word can mean nothing else."""
+    return bool(name & _COMMENT_NAMES) or name <= BOILERPLATE_NAMES | CONTENT_NAMES | _LAYOUT_NAMES
 
 
 class _Blocks(HTMLParser):
@@ -89,6 +104,8 @@ class _Blocks(HTMLParser):
         self.open = [Element("", BASE_WEIGHT, (), 0, False, False, 0, ())]
         self.around_main: set[int] = set()
         self.around_article: dict[int, tuple[int, ...]] = {}
+        self.uncertain: set[int] = set()
+        self.marked = False  # whether an article or main element was seen
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.links = self.linked = self.count = 0
@@ -125,14 +142,18 @@ class _Blocks(HTMLParser):
             kind = role if role in ("article", "main") else tag
             if tag not in ("html", "body") and ("class" in attributes or "id" in attributes):
                 names = _names(attributes)
-                if names & BOILERPLATE_NAMES:
+                against = [name for name in names if name & BOILERPLATE_NAMES]
+                if against:
                     named = (*named, self.count)
-                elif names & CONTENT_NAMES:
+                    if not any(map(_is_certain, against)):
+                        self.uncertain.add(self.count)
+                elif any(name & CONTENT_NAMES for name in names):
                     weight += NAME_WEIGHT
             style = (attributes.get("style") or "").replace(" ", "").lower()
             hidden = hidden or "hidden" in attributes or "display:none" in style
         path = (*around.path, self.count) if tag in BLOCK_TAGS else around.path
         article = around.article
+        self.marked = self.marked or kind in ("article", "main")
         if kind == "main":
             self.around_main.update(named)
         elif kind == "article" and not article:
@@ -173,22 +194,44 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked += len(data.strip())
 
+    def own_article(self) -> int:
+        """Number of the page's article, or 0.
 
-    def around_content(self) -> set[int]:
-        """Elements around the page's main part or its article, whose names then say nothing of it.
-
-        The article is the longest one, unless more text stands outside of articles with
-        nothing against it: then the articles are teasers or comments.
+        It is the longest one, unless more text stands outside of articles with nothing
+        against it: then the articles are teasers or comments.
         """
         plain = dict.fromkeys(self.around_article, 0)
         outside = 0
-        for text, linked, element, _ in self.blocks:
-            if element.article:
-                plain[element.article] += len(text) - linked
-            elif not element.named and element.weight >= BASE_WEIGHT:
-                outside += len(text) - linked
+        for block in self.blocks:
+            if block.element.article:
+                plain[block.element.article] += len(block.text) - block.linked
+            elif not block.element.named and block.element.weight >= BASE_WEIGHT:
+                outside += len(block.text) - block.linked
         longest = max(plain, key=plain.__getitem__, default=0)
-        return self.around_main.union(self.around_article[longest] if longest and plain[longest] > outside else ())
+        return longest if longest and plain[longest] > outside else 0
+
+    def around_content(self, article: int) -> set[int]:
+        """Elements around the page's main part or its article, whose names then say nothing of it.
+
+        An uncertain name says nothing either if its element has more text than all that has nothing against it.
+        """
+        around = self.around_main.union(self.around_article.get(article, ()))
+        if self.uncertain - around:
+            clean, within = 0, dict.fromkeys(self.uncertain - around, 0)
+            for block in self.blocks:
+                named = [i for i in block.element.named if i not in around]
+                if block.element.weight >= BASE_WEIGHT and all(i in within for i in named):
+                    plain = len(block.text) - block.linked
+                    clean += 0 if named else plain
+                    for i in named:
+                        within[i] += plain
+            around.update(i for i, plain in within.items() if plain > clean)
+        return around
+
+
+def _like(element: Element) -> tuple[str, tuple[int, ...]]:
+    """Kind and place of an element; headings are of a kind with the paragraphs below them."""
+    return "p" if element.tag in _HEADINGS else element.tag, element.path[:-1]
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -196,14 +239,24 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    around = parser.around_content()
-    return [b._replace(against=sum(i not in around for i in b.element.named)) if b.element.named else b for b in parser.blocks]
+    article = parser.own_article()
+    around = parser.around_content(article)
+    runs: Counter[tuple] = Counter()
+    if not parser.marked:
+        for text, linked, element, *_ in parser.blocks:
+            runs[_like(element)] += 0 if linked else text.count(" ") + 1
+    return [
+        b._replace(
+            against=sum(i not in around for i in b.element.named), own=article > 0 and b.element.article == article,
+            run=0 if b.linked else runs[_like(b.element)])
+        for b in parser.blocks]
 
 
 def block_score(block: Block) -> float:
     """How much the classifier takes a block for content; below 0 for boilerplate."""
-    words = min(block.text.count(" ") + 1, MOST_WORDS)
-    return block.element.weight + BOILERPLATE_WEIGHT * block.against + WORD_WEIGHT * words + LINK_WEIGHT * min(1.0, block.linked / len(block.text))
+    words = min(max(block.text.count(" ") + 1, block.run), MOST_WORDS)
+    links = (OWN_LINK_WEIGHT if block.own else LINK_WEIGHT) * min(1.0, block.linked / len(block.text))
+    return block.element.weight + BOILERPLATE_WEIGHT * block.against + WORD_WEIGHT * words + links
 
 
 def _distance(a: Element, b: Element) -> int:
@@ -237,22 +290,26 @@ def minimum_cut(scores: list[float], ties: list[dict[int, float]]) -> list[bool]
     """Which nodes stay with the source, for terminal capacities ``scores`` and undirected ``ties``.
 
     A node above 0 has its score from the source, one below 0 has it to the sink.  Flow
-    goes along shortest paths, searched from each node that still takes some.
+    goes along shortest paths, searched from each node that still takes some.  Where a
+    search finds no source, none can reach the nodes it saw later either, so no other
+    search enters them.
     """
     room, flow = list(scores), [dict(t) for t in ties]
+    cut_off: set[int] = set()
     for sink in (i for i, s in enumerate(scores) if s < 0):
-        while room[sink] < -1e-9:
+        while room[sink] < -1e-9 and sink not in cut_off:
             onward, queue, source = {sink: sink}, deque([sink]), None
             while queue and source is None:
                 at = queue.popleft()
                 for i in flow[at]:
-                    if i not in onward and flow[i][at] > 1e-9:
+                    if i not in onward and i not in cut_off and flow[i][at] > 1e-9:
                         onward[i] = at
                         if room[i] > 1e-9:
                             source = i
                             break
                         queue.append(i)
             if source is None:
+                cut_off.update(onward)
                 break
             path = [source]
             while path[-1] != sink:

@@ -240,8 +240,21 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
 
+def page_index(pages: DataFrame, names: DataFrame, folder: str) -> DataFrame:
+    """What the archives hold of each page, read back without payloads.
+
+    All records and gaps are stored under ``folder/index``, where gaps tell which bytes of
+    which archive are damaged.  A page whose record can't be read has null in every other
+    column.  A page_id that several rows share has as many rows here.
+    """
+    read_archives(names, folder).drop("payload").write.parquet(f"{folder}/index")
+    found = pages.sparkSession.read.schema(RECORDS).parquet(f"{folder}/index").drop("payload").where("gap IS NULL")
+    lost = pages.select(F.col("page_id").cast("long")).exceptAll(found.select("page_id"))
+    return found.unionByName(lost, allowMissingColumns=True)
+
+
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive the crawled pages, read the archives back and list what each page's record holds."""
-    folder = fresh_dir(spark, "archives")
-    records = read_archives(write_archives(table(spark, base, "pages"), folder), folder)
-    return records.where("gap IS NULL").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    folder, pages = fresh_dir(spark, "archives"), table(spark, base, "pages")
+    index = page_index(pages, write_archives(pages, folder), folder)
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,15 +1,19 @@
 """Mixing, languages, page text and archives. All texts and pages are made up for the test."""
 
 import hashlib
+import itertools
+import random
 import zlib
 
 import pyarrow as pa
+import pytest
 
 from corpus_pipeline import mix_to_weights
 from smogflow.llm.html_text import extract_text, main_text, minimum_cut
 from smogflow.llm.language import identify, train
 from smogflow.llm.mixing import words_taken
-from smogflow.llm.warc import _record, read_archives, salvage, write_archives
+from smogflow.llm.storage import open_folder
+from smogflow.llm.warc import RECORDS, _record, page_index, read_archives, salvage, write_archives
 from smogflow.session import fresh_dir
 
 
@@ -85,6 +89,48 @@ def test_names_around_the_article_do_not_drop_it():
     assert main_text(f"<div class='social-news'><article>{story}</article>{comments}{teasers}</div>") == text
 
 
+def test_name_of_another_thing_does_not_drop_a_story():
+    story = "<h1>High water</h1><p>" + "The river rose by a metre in the night and the lower road was closed. " * 3 + "</p>"
+    text = "High water\n" + story[22:-5].strip()
+    comments = "<div class='comments-thread'>" + "<p>I saw it too, and it was quite a sight to see from the old bridge.</p>" * 20 + "</div>"
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/news>News</a></li></ul>"
+    for name in ("skip-intro", "popup-store-story"):
+        assert main_text(f"{menu}<section id='{name}'>{story}</section>{comments}") == text
+    assert main_text(f"{menu}<div class='story'>{story}</div><div class='popup-store-offer'><p>Come and buy a lamp this week only.</p></div>") == text
+
+
+def test_short_lines_and_listed_sources_are_kept():
+    lines = [f"Rain on roof {i}" for i in range(9)]
+    menu = "<nav><a href=/>Home</a></nav>"
+    assert main_text(f"{menu}<h1>Rain</h1>{''.join(f'<p>{x}</p>' for x in lines)}<footer>Terms</footer>") == "\n".join(["Rain", *lines])
+    sources = "".join(f"<li><a href=/{i}>Report {i}</a></li>" for i in range(5))
+    story = "The river rose by a metre in the night and the lower road was closed."
+    page = f"{menu}<article><p>{story}</p><h2>Sources</h2><ul>{sources}</ul></article><ul><li><a href=/>More news</a></li></ul>"
+    assert main_text(page) == "\n".join([story, "Sources", *(f"Report {i}" for i in range(5))])
+
+
+def test_page_with_very_many_links():
+    links = "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(40_000))
+    assert main_text(f"<ul>{links}</ul><article><p>The river rose by a metre in the night.</p></article>") == "The river rose by a metre in the night."
+
+
+def test_minimum_cut_is_the_cheapest_labelling():
+    rng = random.Random(5)
+    for _ in range(300):
+        n = rng.randint(1, 8)
+        scores = [rng.uniform(-3, 3) for _ in range(n)]
+        ties: list[dict[int, float]] = [{} for _ in range(n)]
+        for i, j in itertools.combinations(range(n), 2):
+            if rng.random() < 0.5:
+                ties[i][j] = ties[j][i] = rng.uniform(0, 2)
+
+        def cost(kept):
+            wrong = sum(abs(s) for s, k in zip(scores, kept) if k != (s > 0))
+            return wrong + sum(c for i, t in enumerate(ties) for j, c in t.items() if i < j and kept[i] != kept[j])
+
+        assert cost(minimum_cut(scores, ties)) == pytest.approx(min(map(cost, itertools.product([True, False], repeat=n))))
+
+
 def test_minimum_cut_smooths_a_weak_node():
     assert minimum_cut([5.0, -0.5, 5.0, -5.0], [{1: 1.0}, {0: 1.0, 2: 1.0}, {1: 1.0, 3: 1.0}, {2: 1.0}]) == [True, True, True, False]
 
@@ -102,6 +148,29 @@ def test_archives_share_payloads_and_round_trip(spark):
         assert rows[page_id].payload == (None if page_id in (1, 2) else payload)
 
 
+def test_damaged_page_is_reported_and_its_gap_stored(spark):
+    pages = spark.createDataFrame([(i, "u", f"<p>{i}</p>" * 400) for i in (1, 2, 3, 3)], "page_id long, url string, html string").coalesce(1)
+    folder = fresh_dir(spark, "test-archives")
+    names = write_archives(pages, folder)
+    hit = read_archives(names, folder).where("page_id = 2").first()
+    files, root = open_folder(folder)
+    with files.open_input_file(f"{root}/{hit.file}") as file:
+        data = bytearray(file.read())
+    data[hit.position + 40 : hit.position + 60] = b"\xff" * 20  # deliberately corrupted for the test
+    with files.open_output_stream(f"{root}/{hit.file}", compression=None) as file:
+        file.write(bytes(data))
+    rows = sorted((r.page_id, r.record_type) for r in page_index(pages, names, folder).collect())
+    assert rows == [(1, "response"), (2, None), (3, "response"), (3, "response")]
+    gaps = spark.read.schema(RECORDS).parquet(f"{folder}/index").where("gap IS NOT NULL").collect()
+    assert [(g.file, g.position, g.size) for g in gaps] == [(hit.file, hit.position, hit.size)]
+
+
+def test_no_pages_make_no_archive_rows(spark):
+    none, folder = spark.createDataFrame([], "page_id long, url string, html string"), fresh_dir(spark, "test-archives")
+    assert page_index(none, write_archives(none, folder), folder).count() == 0
+    assert extract_text(none).count() == 0
+
+
 def test_archives_are_read_in_many_tasks(spark):
     names = spark.createDataFrame([(f"pages-{i}.warc.gz",) for i in range(40)], "file string")
     assert read_archives(names, fresh_dir(spark, "test-archives")).rdd.getNumPartitions() == 40
