@@ -7,7 +7,9 @@ transport changes one option and nothing else.
 
 When a Parquet landing is written, each output record keeps the position of
 the record it came from; that position is the record's identity, so a
-retried write that overwrites its target never adds a second copy.
+retried write that overwrites its target never adds a second copy.  In Kafka,
+where nothing can be overwritten, the position travels in a header and readers
+put it back, so a record that was published twice is a copy like any other.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ MEANS_TOPIC = "air-mean-30m"
 # Header that carries the record time through a Kafka topic, whose sink
 # cannot set the record timestamp itself.
 TIME_HEADER = "record_time_ms"
+# Header with the record's own partition and offset, 8 bytes each.
+POSITION_HEADER = "record_position"
+# Partitions over which the answers of feeds are spread in the raw topic.
+RAW_PARTITIONS = 16
 
 
 class Topic(NamedTuple):
@@ -80,15 +86,24 @@ def read_topic(
     if fmt == KAFKA:
         opts = {"subscribe": location, "startingOffsets": "earliest", "includeHeaders": "true"}
         opts.update(options or {})
-        df = reader.format("kafka").options(**opts).load()
-        header_ms = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(TIME_HEADER))
-        carried = F.timestamp_millis(codecs.bytes_to_long(F.element_at(header_ms, 1)["value"]))
-        return df.withColumn("timestamp", F.coalesce(carried, F.col("timestamp"))).select(
-            *schemas.TOPIC_COLUMNS
-        )
+        return from_kafka(reader.format("kafka").options(**opts).load())
     return reader.schema(schemas.TOPIC_RECORD).options(**(options or {})).parquet(location)
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records as Kafka returns them, with the time and position that their headers carry."""
+    def carried(name: str) -> Column:
+        return F.get(F.filter("headers", lambda h: h["key"] == F.lit(name)), F.lit(0))["value"]
+
+    position = carried(POSITION_HEADER)
+    own = {
+        "timestamp": F.timestamp_millis(codecs.bytes_to_long(carried(TIME_HEADER))),
+        "partition": codecs.bytes_to_long(F.substring(position, 1, 8)).cast("int"),
+        "offset": codecs.bytes_to_long(F.substring(position, 9, 8)),
+    }
+    return records.withColumns({name: F.coalesce(value, name) for name, value in own.items()}).select(*schemas.TOPIC_COLUMNS)
+
+
 def topic_records(
     df: DataFrame,
     topic: str,
@@ -119,13 +134,17 @@ def own_position(batch: int = 0) -> tuple[Column, Column]:
     return F.spark_partition_id(), F.lit(batch << 33) + F.monotonically_increasing_id().bitwiseAND(row_bits)
 
 
+def response_position(response_id: Column) -> tuple[Column, Column]:
+    """Partition and offset of a feed's answer in the raw topic: the same whenever it is published again."""
+    return F.pmod(response_id, F.lit(RAW_PARTITIONS)), response_id
+
+
 def kafka_frame(records: DataFrame) -> DataFrame:
-    """Columns the Kafka sink takes, with the record time carried in a header."""
-    header = F.struct(
-        F.lit(TIME_HEADER).alias("key"),
-        codecs.long_to_bytes(F.unix_millis("timestamp")).alias("value"),
-    )
-    return records.select("key", "value", "topic", F.array(header).alias("headers"))
+    """Columns the Kafka sink takes, with the record's time and position carried in headers."""
+    position = F.concat(codecs.long_to_bytes(F.col("partition").cast("long")), codecs.long_to_bytes(F.col("offset")))
+    carried = {TIME_HEADER: codecs.long_to_bytes(F.unix_millis("timestamp")), POSITION_HEADER: position}
+    headers = [F.struct(F.lit(name).alias("key"), value.alias("value")) for name, value in carried.items()]
+    return records.select("key", "value", "topic", F.array(*headers).alias("headers"))
 
 
 def write_topic(
