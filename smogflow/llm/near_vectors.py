@@ -3,7 +3,9 @@
 A vector is described by its nearest reference points, the pivots.  Vectors close to
 each other have nearly the same ones.  Each pivot of each label has an inverted list of
 the vectors near it; two vectors that meet in a list and share enough pivots are
-compared exactly.  So no link below the limit is ever reported, and only pairs whose
+compared exactly.  Pivots are ordered from rare to common, and a vector is left out of
+the lists of its last few: whoever shares enough pivots with it also shares an earlier
+one.  So no link below the limit is ever reported, and only pairs whose
 pivots differ almost wholly can be missed.
 
 Equal vectors are one entry with a count.  A list yields link counts and the links that
@@ -44,14 +46,16 @@ def choose_pivots(entries: DataFrame) -> np.ndarray:
     """Up to ``PIVOTS`` unit vectors of ``content, embedding``, none within ``PIVOT_COSINE`` of another.
 
     Rows are drawn by a hash, and again from those far from all pivots so far, until there
-    are enough pivots or every row is close to one.
+    are enough pivots or every row is close to one.  Those near few of the rows drawn first
+    come first; this order decides how long the lists are, not what is found.
     """
-    points, left = np.zeros((0, 0)), entries.select("content", "embedding")
+    points, left, sample = np.zeros((0, 0)), entries.select("content", "embedding"), None
     while len(points) < PIVOTS and (rows := left.count()):
         share = F.pmod(F.xxhash64("content"), F.lit(2**32)) < int(2**32 * min(1.0, _DRAWN / rows))
         drawn = _unit(matrix(left.where(share).toArrow().sort_by("content")["embedding"]))
         width = max(points.shape[1], drawn.shape[1])
         points, drawn = _padded(points, width), _padded(drawn, width)
+        sample = drawn if sample is None else sample
         while len(drawn) and len(points) < PIVOTS:
             points = np.vstack((points, drawn[:1]))
             drawn = drawn[drawn @ points[-1] <= PIVOT_COSINE]
@@ -63,7 +67,15 @@ def choose_pivots(entries: DataFrame) -> np.ndarray:
                     yield batch.filter(pa.array((own @ points.T).max(axis=1) <= PIVOT_COSINE))
 
         left = entries.select("content", "embedding").mapInArrow(far, left.schema)
-    return points
+    if sample is None:
+        return points
+    uses = np.bincount(_nearest(_padded(sample, points.shape[1]), points).ravel(), minlength=len(points))
+    return points[np.argsort(uses, kind="stable")]
+
+
+def _nearest(unit: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Numbers of the pivots nearest to each unit vector, in ascending order."""
+    return np.sort(np.argsort(-unit @ points.T, axis=1, kind="stable")[:, :NEAREST].astype(np.int32), axis=1)
 
 
 def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -86,13 +98,14 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     def describe(batches):
         for batch in batches:
             own = _unit(matrix(pa.chunked_array([batch["embedding"]]))) if batch.num_rows else np.zeros((0, points.shape[1]))
-            order = np.argsort(-_padded(own, points.shape[1]) @ points.T, axis=1, kind="stable")[:, :near].astype(np.int32)
+            order = _nearest(_padded(own, points.shape[1]), points)
             lists = pa.ListArray.from_arrays(np.arange(0, order.size + 1, near or 1, dtype=np.int32), order.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "pivots"])
 
     described = entries.select("id", "copies", "label", "embedding").mapInArrow(
         describe, "id long, copies long, label " + dict(entries.dtypes)["label"] + ", embedding " + dict(entries.dtypes)["embedding"] + ", pivots array<int>")
-    listed = described.withColumn("pivot", F.explode("pivots"))
+    # The first pivot that two vectors share has the other shared ones behind it in both.
+    listed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, max(1, near - enough + 1))))
 
     def compare(part: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
         ids, copies, pivot = part["id"].to_numpy(), part["copies"].to_numpy(), part["pivot"][0].as_py()
