@@ -70,3 +70,12 @@ def test_durations():
     assert times.default_grace_ms("30 minutes") == 84_600_000
     assert times.default_grace_ms("60 minutes") == 82_800_000
     assert times.default_grace_ms("2 days") == 0
+
+
+def test_readings_take_the_bytes_of_a_value_once(spark, sf0001):
+    from smogflow.operators import records
+    from smogflow.sources import tables
+
+    for decode in (records.valid_readings, records.decode_readings):
+        plan = decode(tables.city_readings(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("conv(") == 1
