@@ -47,14 +47,22 @@ def nowcast_particulates(spark: SparkSession, base: str) -> DataFrame:
 
 def outlook_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """How far the daily outlooks were from the day's mean AQI, by number of days ahead."""
-    accepted = payloads.classify(payloads.raw_records(spark, base)).where("reject_reason IS NULL")
+    classified = payloads.classify(payloads.raw_records(spark, base))
+    accepted = payloads.split(classified, F.col("reject_reason").isNull(), ["city", "ts", "aqi", "payload"])
     accepted = accepted.select("city", times.utc_day("ts").alias("day"), "aqi", payload.daily_outlooks("payload").alias("outlooks"))
+    # Each record gives its own value and its outlooks for other days, so that it is parsed once for both.
     finite = F.when(~F.isnan("aqi") & (F.abs("aqi") < float("inf")), F.col("aqi"))
-    measured = accepted.groupBy("city", "day").agg(F.avg(finite).alias("measured")).where("measured IS NOT NULL")
-    ahead = accepted.select("city", "day", F.inline("outlooks")).where("days_ahead IS NOT NULL AND avg IS NOT NULL")
-    ahead = ahead.select("city", F.expr("date_add(day, days_ahead)").alias("day"), "days_ahead", "avg")
-    # Equal outlooks of a city's many records become one row before they meet the measured days.
-    counted = ahead.groupBy("city", "day", "days_ahead", "avg").agg(F.count("*").alias("n")).join(measured, ["city", "day"])
+    own = F.array(F.struct("day", F.lit(None).cast("int").alias("days_ahead"), finite.alias("v")))
+    outlooks = F.transform(
+        F.filter("outlooks", lambda x: x["days_ahead"].isNotNull() & x["avg"].isNotNull()),
+        lambda x: F.struct(F.date_add("day", x["days_ahead"]).alias("day"), x["days_ahead"].alias("days_ahead"), x["avg"].alias("v")))
+    none = F.array().cast("array<struct<day: date, days_ahead: int, v: double>>")
+    values = accepted.select("city", F.inline(F.concat(own, F.coalesce(outlooks, none)))).where("v IS NOT NULL")
+    # Equal values of a city's many records become one row before outlooks meet the measured day.
+    equal = values.groupBy("city", "day", "days_ahead", "v").agg(F.count("*").alias("n"))
+    day, is_own = Window.partitionBy("city", "day"), F.col("days_ahead").isNull()
+    measured = F.sum(F.when(is_own, F.col("v") * F.col("n"))).over(day) / F.sum(F.when(is_own, F.col("n"))).over(day)
+    counted = equal.withColumn("measured", measured).where("days_ahead IS NOT NULL AND measured IS NOT NULL").withColumnRenamed("v", "avg")
     number = F.sum("n")
     return counted.groupBy("days_ahead").agg(
         number.alias("outlooks"), (F.sum(F.col("avg") * F.col("n")) / number).alias("mean_outlook"),

@@ -139,3 +139,8 @@ def test_only_whole_json_has_members(spark, tmp_path):
     rows = [(None, text.encode(), "t", 0, i, dt.datetime(2025, 6, 1), 0) for i, text in enumerate(['{"a":1} xyz', '{"a":1,"b":2,"a":3}', "[1]", "{'a':1}"])]
     spark.createDataFrame(rows, schemas.TOPIC_RECORD).write.parquet(f"{tmp_path}/raw_records.parquet")
     assert sorted(tuple(r) for r in payloads.payload_member_counts(spark, str(tmp_path)).collect()) == [("a", 1), ("b", 1)]
+
+
+def test_outlooks_and_measured_values_come_from_one_reading(spark, sf0001):
+    plan = stations.outlook_accuracy(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
