@@ -81,6 +81,12 @@ def test_string_data_keeps_quotes(spark):
     assert df.select(payload.unwrap_envelope("b")["payload"]).first()[0] == '"Invalid key"'
 
 
+def test_each_body_is_checked_once(spark):
+    df = spark.createDataFrame([('{"data":{"aqi":1}}',)], "body string").select(F.when(F.length("body") > 0, payload.unwrap_envelope("body")).alias("e"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("json_object_keys") + plan.count("jsonObjectKeys") == 1
+
+
 @pytest.mark.parametrize("reason", payload.PAYLOAD_REASONS)
 def test_reasons_are_named(reason):
     assert reason in ("malformed_json", "missing_city", "bad_aqi")
