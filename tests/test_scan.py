@@ -62,3 +62,10 @@ def test_late_flags_follow_stream_time(spark):
     # Closes at minute 1440: readings of window 0 after it are late.
     assert [flags[i] for i in range(len(steps))] == [False, False, False, False, False, False,
                                                      False, False, True, True, False]
+
+
+def test_one_partition_is_shared_by_many_tasks(spark):
+    df = spark.range(1 << 20).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_millis("id").alias("ts"))
+    timed = late.with_stream_time(df, distinct=False)
+    rows = [r["n"] for r in timed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("stream_time")).collect()]
+    assert sum(rows) == 1 << 20 and max(rows) <= 1 << 19
